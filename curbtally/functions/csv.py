@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, preceded by the start of the line or a comma. Group 1 is the raw
-# field text, quotes included.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
+# One field and the comma before it; the line is given a leading comma, so
+# every match is non-empty and a field after an empty first field is kept.
+# Group 1 is the raw field text, quotes included.
+_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
 # A quoted field: group 1 is the text between the quotes, group 2 any text
 # after the closing quote.
 _QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
@@ -26,7 +27,7 @@ def raw_csv_fields(line) -> Column:
     """Raw field texts of a line, quotes still in place."""
     line = F.col(line) if isinstance(line, str) else line
     return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(line, F.lit(_FIELD), 1)
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     )
 
 
