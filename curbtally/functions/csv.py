@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 # One field and the comma before it; the line is given a leading comma, so
 # every match is non-empty and a field after an empty first field is kept.
-# Group 1 is the raw field text, quotes included.
-_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
+# Group 1 is the raw field text, quotes included. Quantifiers are possessive:
+# a closing quote is never followed by another quote, so nothing needs to be
+# given back, and long quoted values cost no backtracking.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 # A quoted field: group 1 is the text between the quotes, group 2 any text
 # after the closing quote.
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+_QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def raw_csv_fields(line) -> Column:

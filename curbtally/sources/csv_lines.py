@@ -40,10 +40,20 @@ def filter_row_width(lines: DataFrame, min_fields: int = MIN_VIOLATION_FIELDS) -
     return counted.where(F.col("n_fields") >= min_fields)
 
 
+def split_once(lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines with their raw field array ``raw``, split exactly once per line.
+
+    The split sits in a generator, which the optimizer does not inline into
+    later filters; otherwise every filter on a field would split the line
+    again.
+    """
+    return lines.select(*keep, F.inline(F.array(F.struct(raw_csv_fields("line").alias("raw")))))
+
+
 def _rows_by_position(lines: DataFrame, positions: dict[str, int], min_fields: int,
                       header: str | None) -> DataFrame:
     body = drop_header_lines(lines, header)
-    raw = body.select("src_file", "line_no", raw_csv_fields("line").alias("raw"))
+    raw = split_once(body, "src_file", "line_no")
     wide = raw.where(F.size("raw") >= min_fields)
     return wide.select(
         "src_file",
@@ -98,9 +108,7 @@ def scan_csv_named(lines: DataFrame, src_file: str | None = None) -> DataFrame:
         one_file.where(F.col("line_no") == 1).select(csv_fields("line").alias("names")).first()
     )
     names = [] if names_row is None else list(names_row["names"])
-    raw = one_file.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select(
-        "line_no", raw_csv_fields("line").alias("raw")
-    )
+    raw = split_once(one_file.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))), "line_no")
     columns = []
     for wanted in SEGMENT_HEADER_NAMES:
         if wanted in names:
