@@ -7,8 +7,10 @@ code generation and never move a row into Python.
 from curbtally.functions.parsing import (
     borough_code,
     borough_int,
+    fiscal_year,
     house_number,
     house_number_strict,
+    issue_date,
     issue_year,
     numeric_id,
     range_bound,
@@ -20,8 +22,10 @@ __all__ = [
     "borough_code",
     "borough_int",
     "csv_fields",
+    "fiscal_year",
     "house_number",
     "house_number_strict",
+    "issue_date",
     "issue_year",
     "numeric_id",
     "range_bound",

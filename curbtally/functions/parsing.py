@@ -20,15 +20,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def issue_year(c) -> Column:
-    """Calendar year of a month/day/year date, or NULL if the text is not one.
+def issue_date(c) -> Column:
+    """The date of a month/day/year text, or NULL if the text is not one.
 
     The shape test rejects time suffixes, two-digit years and ISO dates;
     ``try_to_date`` then rejects days that do not exist (leap years count).
     """
     c = _col(c)
-    parsed = F.try_to_date(c, "M/d/yyyy")
-    return F.when(c.rlike(_DATE_SHAPE) & parsed.isNotNull(), F.year(parsed)).cast("int")
+    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, "M/d/yyyy"))
+
+
+def issue_year(c) -> Column:
+    """Calendar year of a month/day/year date, or NULL if the text is not one."""
+    return F.year(issue_date(c)).cast("int")
+
+
+def fiscal_year(date: Column, first_month: int = 7) -> Column:
+    """Fiscal year of a date; a fiscal year runs from July to June and is named by its end."""
+    return (F.year(date) + F.when(F.month(date) >= first_month, 1).otherwise(0)).cast("int")
 
 
 def borough_code(c) -> Column:

@@ -55,8 +55,24 @@ def yearly_columns(year_col: str = "year", n_col=None, years=REPORT_YEARS):
     ]
 
 
-def with_trend(per_segment: DataFrame) -> DataFrame:
-    return per_segment.select("physical_id", *COUNT_COLUMNS, slope_of_counts().alias("ols_coef"))
+def with_trend(per_key: DataFrame, key: str = "physical_id") -> DataFrame:
+    return per_key.select(key, *COUNT_COLUMNS, slope_of_counts().alias("ols_coef"))
+
+
+def matched_address_years(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """Counted address-years: ``street, borocode, house_no, year, physical_id, n``."""
+    counted = address_year_counts(clean)
+    fits = probe_fits(counted, segment_entries(segments))
+    winners = fits.groupBy("street", "borocode", "house_no", "year").agg(
+        F.min("physical_id").alias("physical_id"), F.max("n").alias("n")
+    )
+    return winners.where(F.col("physical_id") > 0)
+
+
+def borough_year_trend(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """Counted violations per borough and report year, with the slope rule of the report."""
+    rows = matched_address_years(clean, segments)
+    return with_trend(rows.groupBy("borocode").agg(*yearly_columns(n_col="n")), key="borocode")
 
 
 def segment_year_rows(clean: DataFrame, segments: DataFrame) -> DataFrame:
@@ -67,12 +83,7 @@ def segment_year_rows(clean: DataFrame, segments: DataFrame) -> DataFrame:
     dropped. The group keys equal the first aggregate's, so picking the
     winner needs no second shuffle of the address counts.
     """
-    counted = address_year_counts(clean)
-    fits = probe_fits(counted, segment_entries(segments))
-    winners = fits.groupBy("street", "borocode", "house_no", "year").agg(
-        F.min("physical_id").alias("physical_id"), F.max("n").alias("n")
-    )
-    return winners.where(F.col("physical_id") > 0).select("physical_id", "year", "n")
+    return matched_address_years(clean, segments).select("physical_id", "year", "n")
 
 
 def segment_year_totals(rows: DataFrame) -> DataFrame:

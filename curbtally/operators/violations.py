@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from curbtally.functions import (
     borough_code,
+    fiscal_year,
     house_number,
     house_number_strict,
+    issue_date,
     issue_year,
     street_key,
 )
@@ -131,3 +133,24 @@ def repeated_violation_rows(violations: DataFrame) -> DataFrame:
         F.countDistinct("src_file").alias("n_files"),
     )
     return per_number
+
+
+def late_file_records(violations: DataFrame) -> DataFrame:
+    """Per violation file: records dated in an earlier or later fiscal year than the file's.
+
+    A file's fiscal year is the ``fyYYYY`` in its name; a record's is that of
+    its issue date (July to June). Records without a valid date are counted
+    in ``n_rows`` only.
+    """
+    dated = violations.select(
+        "src_file",
+        F.regexp_extract("src_file", r"fy([0-9]{4})", 1).alias("fy_text"),
+        fiscal_year(issue_date("issue_date")).alias("record_fy"),
+    ).withColumn("file_fy", F.when(F.col("fy_text") != "", F.col("fy_text").cast("int")))
+    return dated.groupBy("src_file").agg(
+        F.max("file_fy").alias("file_fiscal_year"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("record_fy").alias("n_dated"),
+        F.count(F.when(F.col("record_fy") < F.col("file_fy"), 1)).alias("n_from_earlier_years"),
+        F.count(F.when(F.col("record_fy") > F.col("file_fy"), 1)).alias("n_from_later_years"),
+    )

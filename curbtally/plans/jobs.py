@@ -249,6 +249,14 @@ def street_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trends.street_year_counts(rows, segs)
 
 
+def borough_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.borough_year_trend(_clean(spark, folder), _segs(spark, folder))
+
+
+def late_file_records(spark: SparkSession, folder: str) -> DataFrame:
+    return vio_ops.late_file_records(read_violations(spark, folder))
+
+
 def match_rate_by_borough_year(spark: SparkSession, folder: str) -> DataFrame:
     return quality.match_rate_by_borough_year(read_violations(spark, folder), _segs(spark, folder))
 
