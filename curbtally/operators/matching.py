@@ -7,9 +7,13 @@ wins, so every address gets at most one segment.
 
 How the match runs at scale:
 
-* Violations are first reduced to distinct addresses (with row counts),
-  so the big table is never joined row by row unless a per-row result is
-  asked for.
+* The per-row assignment uses *resolved ranges*: disjoint house-number
+  intervals per (street, borocode, parity), each carrying its winning
+  segment, computed from the segment dimension alone. A violation lies in
+  at most one interval, so it is looked up map-side by a broadcast join,
+  with no shuffle and no pairs.
+* Queries that list every fit (fit counts, ambiguous addresses) reduce the
+  violations to distinct addresses first.
 * Each side of a segment becomes *range entries* keyed by
   ``(street, borocode, parity, bucket)``, a bucket being a block of
   ``BUCKET_WIDTH`` house numbers. An address probes its own bucket, so it
@@ -23,7 +27,7 @@ How the match runs at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.joins import broadcast_if_small
@@ -99,8 +103,99 @@ def segment_entries(segments: DataFrame, rank: str = "physical_id", payload=())
     return broadcast_if_small(range_entries(segment_listings(segments, rank, payload), rank, payload))
 
 
+LONG_MAX = 9223372036854775807
+
+
+def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
+                    bucket_width: int = BUCKET_WIDTH, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Disjoint house-number intervals per (street, borocode, parity), each with its winner.
+
+    Every low bound and every high bound plus one cuts the number line of a
+    key into elementary intervals; each interval is either inside a side
+    range or outside it. The winner of an interval is the lowest-ranked
+    range covering it, so a house number lies in at most one interval and
+    that interval names its segment. Everything here runs on the segment
+    dimension; the violations then need a single lookup per row.
+    """
+    listings = segment_listings(segments, rank, payload)
+    sides = range_entries(listings, rank, payload, bucket_width, max_buckets) \
+        .select("street", "borocode", "parity", "low", "high", rank, *payload).distinct()
+    key = ["street", "borocode", "parity"]
+    cuts = sides.select(*key, F.explode(F.array(
+        F.col("low"), F.when(F.col("high") < LONG_MAX, F.col("high") + 1)
+    )).alias("start")).where(F.col("start").isNotNull()).distinct()
+    top = sides.groupBy(*key).agg(F.max("high").alias("top"))
+    in_key = Window.partitionBy(*key).orderBy("start")
+    intervals = cuts.join(top, key).select(
+        *key, "start", F.coalesce(F.lead("start").over(in_key) - 1, F.col("top")).alias("end")
+    ).where(F.col("start") <= F.col("end"))
+    # Which ranges cover each interval: the interval's start is probed like a house number.
+    probe = intervals.select(*key, "start", "end").withColumnRenamed("parity", "side")
+    entries = range_entries(listings, rank, payload, bucket_width, max_buckets)
+    fits = probe_fits(probe, entries, house="start", parity_col="side")
+    won = fits.groupBy(*key[:2], "side", "start", "end").agg(
+        F.min(rank).alias(rank), *[F.min_by(p, rank).alias(p) for p in payload]
+    )
+    low_b = F.floor(F.col("start") / bucket_width)
+    high_b = F.floor(F.col("end") / bucket_width)
+    buckets = F.when(high_b - low_b < max_buckets, F.sequence(low_b, high_b)).otherwise(
+        F.array(F.lit(CATCH_ALL_BUCKET).cast("bigint"))
+    )
+    return won.select(
+        "street", "borocode", F.col("side").alias("parity"), F.explode(buckets).alias("bucket"),
+        F.col("start").alias("low"), F.col("end").alias("high"), rank, *payload,
+    )
+
+
+def segment_ranges(segments: DataFrame, rank: str = "physical_id", payload=()) -> DataFrame:
+    """Resolved ranges of segments, written once to the shared checkpoint folder.
+
+    Writing them cuts their lineage, so the size checks and the lookups read
+    the same small table instead of computing it again.
+    """
+    from curbtally.session import shared_dir
+
+    ranges = resolved_ranges(segments, rank, payload)
+    shared_dir(ranges.sparkSession)
+    return ranges.checkpoint(eager=True)
+
+
+def lookup_segment(df: DataFrame, ranges: DataFrame, house: str = "house_no",
+                   rank: str = "physical_id", payload=()) -> DataFrame:
+    """``df`` with the winning segment of each row's address (NULL without a fit).
+
+    Two lookups, one by the row's bucket and one in the catch-all bucket;
+    the intervals are disjoint, so at most one of them matches and every row
+    comes out exactly once. Each side is broadcast after its size check, so
+    the rows of ``df`` are not shuffled.
+    """
+    out_cols = [rank, *payload]
+    narrow = ranges.where(F.col("bucket") != CATCH_ALL_BUCKET)
+    wide = ranges.where(F.col("bucket") == CATCH_ALL_BUCKET)
+    base = df.withColumn("_parity", F.pmod(F.col(house), F.lit(2)).cast("int")) \
+        .withColumn("_bucket", F.floor(F.col(house) / BUCKET_WIDTH))
+    step = base
+    for i, (part, bucket_col) in enumerate(((narrow, "_bucket"), (wide, None))):
+        r = part.select(
+            F.col("street").alias(f"_s{i}"), F.col("borocode").alias(f"_b{i}"),
+            F.col("parity").alias(f"_p{i}"), F.col("bucket").alias(f"_k{i}"),
+            F.col("low").alias(f"_lo{i}"), F.col("high").alias(f"_hi{i}"),
+            *[F.col(c).alias(f"_{c}{i}") for c in out_cols],
+        )
+        cond = ((F.col("street") == F.col(f"_s{i}")) & (F.col("borocode") == F.col(f"_b{i}"))
+                & (F.col("_parity") == F.col(f"_p{i}"))
+                & F.col(house).between(F.col(f"_lo{i}"), F.col(f"_hi{i}")))
+        if bucket_col:
+            cond = cond & (F.col(bucket_col) == F.col(f"_k{i}"))
+        step = step.join(broadcast_if_small(r), cond, "left")
+    return step.select(
+        *df.columns, *[F.coalesce(F.col(f"_{c}0"), F.col(f"_{c}1")).alias(c) for c in out_cols]
+    )
+
+
 def probe_fits(addresses: DataFrame, entries: DataFrame, how: str = "inner",
-               house: str = "house_no", bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+               house: str = "house_no", bucket_width: int = BUCKET_WIDTH,
+               parity_col: str | None = None) -> DataFrame:
     """Every (address row, fitting entry) pair.
 
     Each address probes its own bucket and the catch-all bucket; an entry is
@@ -108,7 +203,8 @@ def probe_fits(addresses: DataFrame, entries: DataFrame, how: str = "inner",
     ``how='left'`` addresses without a fit keep one row per probe with NULL
     entry columns.
     """
-    probe = addresses.withColumn("parity", F.pmod(F.col(house), F.lit(2)).cast("int")).withColumn(
+    parity = F.col(parity_col) if parity_col else F.pmod(F.col(house), F.lit(2)).cast("int")
+    probe = addresses.withColumn("parity", parity).withColumn(
         "bucket",
         F.explode(F.array(F.floor(F.col(house) / bucket_width), F.lit(CATCH_ALL_BUCKET).cast("bigint"))),
     )
@@ -184,13 +280,9 @@ def ambiguous_address_matches(clean: DataFrame, segments: DataFrame) -> DataFram
 def assign_segment_ids(clean: DataFrame, segments: DataFrame) -> DataFrame:
     """Each clean violation with its segment id, NULL when nothing fits.
 
-    Addresses are resolved once; the violation rows then look up their
-    address. Only addresses with a winner take part in that lookup, and
-    adaptive execution broadcasts it or splits skewed keys.
+    A map-side lookup in the resolved ranges: no shuffle of the rows.
     """
-    resolved = join_address_range(clean, segments)
-    winners = resolved.where(F.col("physical_id").isNotNull()).select(*ADDRESS_KEYS, "physical_id")
-    return clean.join(winners, list(ADDRESS_KEYS), "left").select(*clean.columns, "physical_id")
+    return lookup_segment(clean, segment_ranges(segments))
 
 
 def filter_matched(assigned: DataFrame) -> DataFrame:
@@ -224,11 +316,8 @@ def join_address_any_row(strict_clean: DataFrame, segments: DataFrame) -> DataFr
     ``house_no``. Output per distinct address: winning ``src_line`` and
     ``physical_id`` (NULL without a fit) and ``n_rows``.
     """
-    entries = segment_entries(raw_row_segments(segments), rank="src_line", payload=("physical_id",))
-    resolved = resolve_addresses(
-        address_counts(strict_clean), entries, rank="src_line", payload=("physical_id",),
-        carry=("n_rows",),
-    )
+    ranges = segment_ranges(raw_row_segments(segments), rank="src_line", payload=("physical_id",))
+    resolved = lookup_segment(address_counts(strict_clean), ranges, rank="src_line", payload=("physical_id",))
     return resolved.select(
         "street", "borocode", F.col("house_no").alias("house_no_strict"),
         "src_line", "physical_id", "n_rows",

@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from curbtally.functions.csv import raw_csv_fields
 from curbtally.operators.joins import broadcast_if_small
-from curbtally.operators.matching import (
-    ADDRESS_KEYS,
-    address_counts,
-    build_address_index,
-    resolve_addresses,
-    segment_entries,
-)
+from curbtally.operators.matching import build_address_index, lookup_segment, segment_ranges
 from curbtally.operators.violations import (
     FIRST_YEAR,
     LAST_YEAR,
-    address_year_counts,
     clean_violations,
     parse_violation_fields,
 )
@@ -40,52 +33,34 @@ QUARANTINE_REASONS = (
 def violation_quarantine(violations: DataFrame, segments: DataFrame) -> DataFrame:
     """Every violation row the report does not count, with the first failing reason.
 
-    Rows failing the date or county tests need no lookup. Street keys are
-    checked against the (broadcast) index keys. Only addresses that fail the
-    range match are then looked up by the remaining rows.
+    All tests are per row and map-side: the index keys and the resolved
+    ranges are broadcast lookups, so the violation rows are never shuffled.
     """
     parsed = parse_violation_fields(violations, keep=RAW_VIOLATION_COLUMNS)
-    early = (
-        F.when(F.col("year").isNull(), F.lit("bad_date"))
-        .when(~F.col("year").between(FIRST_YEAR, LAST_YEAR), F.lit("year_out_of_range"))
-        .when(F.col("borocode").isNull(), F.lit("unknown_county"))
-    )
-    tagged = parsed.withColumn("reason", early)
-    failed_early = tagged.where(F.col("reason").isNotNull())
-
     keys = broadcast_if_small(
         build_address_index(segments).select("street", "borocode", F.lit(True).alias("indexed"))
     )
-    clean = tagged.where(F.col("reason").isNull()).drop("reason").join(keys, ["street", "borocode"], "left")
-    mid = (
-        F.when(F.col("indexed").isNull(), F.lit("unknown_street"))
+    keyed = parsed.join(keys, ["street", "borocode"], "left")
+    looked = lookup_segment(keyed, segment_ranges(segments))
+    reason = (
+        F.when(F.col("year").isNull(), F.lit("bad_date"))
+        .when(~F.col("year").between(FIRST_YEAR, LAST_YEAR), F.lit("year_out_of_range"))
+        .when(F.col("borocode").isNull(), F.lit("unknown_county"))
+        .when(F.col("indexed").isNull(), F.lit("unknown_street"))
         .when(F.col("house_no").isNull(), F.lit("bad_house_number"))
+        .when(F.col("physical_id").isNull(), F.lit("no_range_match"))
+        .when(F.col("physical_id") == 0, F.lit("matched_segment_zero"))
     )
-    clean = clean.withColumn("reason", mid)
-    failed_mid = clean.where(F.col("reason").isNotNull())
-
-    probable = clean.where(F.col("reason").isNull()).drop("reason")
-    resolved = resolve_addresses(address_counts(probable), segment_entries(segments), carry=("n_rows",))
-    failing = resolved.where(F.col("physical_id").isNull() | (F.col("physical_id") == 0)).select(
-        *ADDRESS_KEYS,
-        F.when(F.col("physical_id").isNull(), F.lit("no_range_match"))
-        .otherwise(F.lit("matched_segment_zero")).alias("reason"),
-    )
-    failed_late = probable.join(failing, list(ADDRESS_KEYS), "inner")
-
-    out = [*RAW_VIOLATION_COLUMNS, "reason"]
-    return failed_early.select(*out).unionByName(failed_mid.select(*out)).unionByName(failed_late.select(*out))
+    tagged = looked.withColumn("reason", reason)
+    return tagged.where(F.col("reason").isNotNull()).select(*RAW_VIOLATION_COLUMNS, "reason")
 
 
 def match_rate_by_borough_year(violations: DataFrame, segments: DataFrame) -> DataFrame:
     """Share of clean violations counted for a segment, per borough and year."""
-    counted = address_year_counts(clean_violations(violations))
-    resolved = resolve_addresses(
-        counted, segment_entries(segments), keys=(*ADDRESS_KEYS, "year"), carry=("n",)
-    )
-    per_group = resolved.groupBy("borocode", "year").agg(
-        F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("physical_id") > 0, F.col("n"))), F.lit(0)).alias("n_matched"),
+    looked = lookup_segment(clean_violations(violations, keep=()), segment_ranges(segments))
+    per_group = looked.groupBy("borocode", "year").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("physical_id") > 0, F.lit(1))).alias("n_matched"),
     )
     return per_group.select(
         "borocode", "year", "n_rows", "n_matched",

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from curbtally.functions import issue_year
 from curbtally.operators.joins import broadcast_if_small
-from curbtally.operators.matching import probe_fits, segment_entries
-from curbtally.operators.violations import address_year_counts
+from curbtally.operators.matching import lookup_segment, segment_ranges
 from curbtally.schemas import REPORT_YEARS, year_column
 
 FIRST_YEAR, LAST_YEAR = REPORT_YEARS[0], REPORT_YEARS[-1]
@@ -59,31 +58,36 @@ def with_trend(per_key: DataFrame, key: str = "physical_id") -> DataFrame:
     return per_key.select(key, *COUNT_COLUMNS, slope_of_counts().alias("ols_coef"))
 
 
-def matched_address_years(clean: DataFrame, segments: DataFrame) -> DataFrame:
-    """Counted address-years: ``street, borocode, house_no, year, physical_id, n``."""
-    counted = address_year_counts(clean)
-    fits = probe_fits(counted, segment_entries(segments))
-    winners = fits.groupBy("street", "borocode", "house_no", "year").agg(
-        F.min("physical_id").alias("physical_id"), F.max("n").alias("n")
-    )
-    return winners.where(F.col("physical_id") > 0)
+def counted_violations(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """Clean violations that the report counts, each with its segment id.
+
+    A map-side lookup in the disjoint resolved ranges gives every row its
+    lowest fitting segment; rows without one, or won by id 0, are dropped.
+    The violation rows are not shuffled.
+    """
+    return lookup_segment(clean, segment_ranges(segments)).where(F.col("physical_id") > 0)
+
+
+def segment_counts(counted: DataFrame) -> DataFrame:
+    """Five yearly counts per segment, in one aggregate with map-side combining.
+
+    Its keys are segment ids, bounded by the city, so a hot segment leaves
+    each task as a single row.
+    """
+    return counted.groupBy("physical_id").agg(*yearly_columns())
 
 
 def borough_year_trend(clean: DataFrame, segments: DataFrame) -> DataFrame:
     """Counted violations per borough and report year, with the slope rule of the report."""
-    rows = matched_address_years(clean, segments)
-    return with_trend(rows.groupBy("borocode").agg(*yearly_columns(n_col="n")), key="borocode")
+    counted = counted_violations(clean, segments)
+    return with_trend(counted.groupBy("borocode").agg(*yearly_columns()), key="borocode")
 
 
 def segment_year_rows(clean: DataFrame, segments: DataFrame) -> DataFrame:
-    """Counted violations as ``(physical_id, year, n)`` rows, several per key.
-
-    Violations are counted per address and year first; each address-year
-    then takes the lowest fitting segment id, and id 0 or no fit is
-    dropped. The group keys equal the first aggregate's, so picking the
-    winner needs no second shuffle of the address counts.
-    """
-    return matched_address_years(clean, segments).select("physical_id", "year", "n")
+    """Counted violations as ``(physical_id, year, n)``, one row per key."""
+    return counted_violations(clean, segments).groupBy("physical_id", "year").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def segment_year_totals(rows: DataFrame) -> DataFrame:

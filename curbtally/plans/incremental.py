@@ -17,13 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbtally.operators.joins import broadcast_if_small
 from curbtally.operators.segments import clean_segments
-from curbtally.operators.trends import (
-    complete_report,
-    per_segment_counts,
-    segment_year_rows,
-    segment_year_totals,
-)
+from curbtally.operators.trends import complete_report, per_segment_counts, segment_year_rows
 from curbtally.operators.violations import clean_violations
 from curbtally.sources.sinks import read_report_csv, write_report_csv
 
@@ -72,11 +68,11 @@ def stored_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
                    state_dir: str) -> bool:
     """Count the files not taken before and store them as one run; False if none."""
-    new = violations.join(F.broadcast(processed_files(spark, state_dir)), "src_file", "left_anti")
+    new = violations.join(broadcast_if_small(processed_files(spark, state_dir)), "src_file", "left_anti")
     if new.select("src_file").limit(1).count() == 0:
         return False
     segs = clean_segments(segments)
-    delta = segment_year_totals(segment_year_rows(clean_violations(new, keep=()), segs))
+    delta = segment_year_rows(clean_violations(new, keep=()), segs)
     files = new.select("src_file").distinct()
     run = files.select(F.lit("file").alias("kind"), "src_file", *[
         F.lit(None).cast(f.dataType).alias(f.name) for f in RUN_SCHEMA.fields[2:]

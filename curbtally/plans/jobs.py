@@ -314,8 +314,10 @@ def scan_csv_named(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_segment_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     state = fresh_path(spark, "stream_segment_year_counts")
-    streams.run_segment_year_counts(spark, streams.stream_path(folder, "parking_violations"), state)
-    return streams.segment_year_counts_result(spark, read_segments(spark, folder), state)
+    streams.run_segment_year_counts(
+        spark, streams.stream_path(folder, "parking_violations"), read_segments(spark, folder), state
+    )
+    return streams.segment_year_counts_result(spark, state)
 
 
 def streaming_violation_quarantine(spark: SparkSession, folder: str) -> DataFrame:

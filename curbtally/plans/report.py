@@ -2,13 +2,14 @@
 
 One lazy plan from raw tables to report rows:
 
-    segments   -> numeric ids -> first row per id -> bounds, borough, keys -> range entries (broadcast)
-    violations -> date, borough -> house number, street key -> counts per address and year
-               -> lowest fitting segment per address -> yearly counts per segment + slope
-               -> every segment id, zeros where none -> sorted by id -> headerless CSV
-
-The violation rows are shuffled once, already combined map-side; everything
-after that works on address or segment counts.
+    segments   -> numeric ids -> first row per id -> bounds, borough, keys
+               -> disjoint house-number intervals with their winning id (broadcast)
+    violations -> date, borough -> house number, street key -> lookup of the interval
+               -> yearly counts per segment + slope -> every segment id, zeros where none
+               -> sorted by id -> headerless CSV
+
+The violation rows are never shuffled: the lookup is map-side, and the
+first shuffle carries per-task partial counts keyed by segment id.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.operators.matching import probe_fits, raw_row_segments, segment_entries
+from curbtally.operators.matching import lookup_segment, raw_row_segments, segment_ranges
 from curbtally.operators.segments import clean_segments, distinct_segment_ids
-from curbtally.operators.trends import complete_report, per_segment_counts, segment_year_rows
-from curbtally.operators.violations import address_year_counts, clean_violations
+from curbtally.operators.trends import complete_report, counted_violations, segment_counts
+from curbtally.operators.violations import clean_violations
 from curbtally.sources.csv_lines import segment_rows_from_lines, violation_rows_from_lines
 from curbtally.sources.sinks import read_report_csv, write_report_csv
 
@@ -34,8 +35,7 @@ def violation_trend_report(segments: DataFrame, violations: DataFrame,
     """
     segs = clean_segments(segments, order_cols)
     clean = clean_violations(violations, keep=())
-    rows = segment_year_rows(clean, segs)
-    return complete_report(segs, per_segment_counts(rows))
+    return complete_report(segs, segment_counts(counted_violations(clean, segs)))
 
 
 def report_from_csv_lines(segment_lines: DataFrame, violation_lines: DataFrame) -> DataFrame:
@@ -51,13 +51,10 @@ def violation_trend_report_v1(segments: DataFrame, violations: DataFrame) -> Dat
     Report ids are all numeric segment ids.
     """
     strict_clean = clean_violations(violations, keep=(), strict=True)
-    entries = segment_entries(raw_row_segments(segments), rank="src_line", payload=("physical_id",))
-    fits = probe_fits(address_year_counts(strict_clean), entries)
-    winners = fits.groupBy("street", "borocode", "house_no", "year").agg(
-        F.min_by("physical_id", "src_line").alias("physical_id"), F.max("n").alias("n")
-    )
-    rows = winners.where(F.col("physical_id") > 0).select("physical_id", "year", "n")
-    return complete_report(distinct_segment_ids(segments), per_segment_counts(rows))
+    ranges = segment_ranges(raw_row_segments(segments), rank="src_line", payload=("physical_id",))
+    won = lookup_segment(strict_clean, ranges, rank="src_line", payload=("physical_id",))
+    counted = won.where(F.col("physical_id") > 0)
+    return complete_report(distinct_segment_ids(segments), segment_counts(counted))
 
 
 def write_and_read_back(spark: SparkSession, report: DataFrame, output_path: str,

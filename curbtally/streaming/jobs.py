@@ -1,12 +1,14 @@
 """Streaming counts, quarantine and CSV ingest.
 
-* Segment-year counts: clean violations are counted per address and year in
-  Spark's state store (update mode). Every batch appends its updated counts
-  to a change table, one folder per batch id. The counts per segment are the
-  latest count of each address-year, matched to segments like the batch
-  report; a late record simply raises its own year's count.
-* Quarantine: each batch is checked against the fixed segments and its
-  rejected rows go to their own folder per batch id.
+* Segment-year counts: each record looks up its segment in the resolved
+  ranges of the fixed segment table (a stream-static broadcast join), and
+  counted records are aggregated per (physical_id, year) in Spark's state
+  store, in update mode. Every batch writes its updated counts to a folder
+  of its own batch id; the current count of a key is the one from its latest
+  batch. A late record simply raises its own year's count. The state holds
+  one row per segment and year, bounded by the city.
+* Quarantine: the same per-row tests as the batch quarantine, stateless,
+  into a file sink.
 * CSV ingest: stateless parsing into two file sinks, the rows and the
   quarantined short lines, each with its own checkpoint.
 """
@@ -17,17 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.functions.csv import raw_csv_fields
-from curbtally.operators.matching import probe_fits, segment_entries
+from curbtally.operators.matching import lookup_segment, segment_ranges
 from curbtally.operators.quality import violation_quarantine
 from curbtally.operators.segments import clean_segments
-from curbtally.operators.trends import segment_year_totals
 from curbtally.operators.violations import clean_violations
 from curbtally.schemas import LINE_TABLE_SCHEMA, MIN_VIOLATION_FIELDS, VIOLATION_TABLE_SCHEMA
 from curbtally.sources.csv_lines import violation_rows_from_lines
 
-ADDRESS_YEAR = ("street", "borocode", "house_no", "year")
-
-
 def stream_path(folder: str, name: str) -> str:
     """A glob that matches exactly one table file, usable as a stream source."""
     return f"{folder.rstrip('/')}/{{{name}}}.parquet"
@@ -42,14 +40,21 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def run_segment_year_counts(spark: SparkSession, source: str, state_dir: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream violation records from ``source`` and keep counts per address and year."""
-    reader = spark.readStream.schema(VIOLATION_TABLE_SCHEMA)
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(source)
-    counts = clean_violations(records, keep=()).groupBy(*ADDRESS_YEAR).agg(F.count(F.lit(1)).alias("n"))
+    return reader
+
+
+def run_segment_year_counts(spark: SparkSession, source: str, segments: DataFrame, state_dir: str,
+                            max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Stream violation records from ``source`` and keep counts per segment and year."""
+    records = _reader(spark, VIOLATION_TABLE_SCHEMA, max_files_per_trigger).parquet(source)
+    counted = lookup_segment(clean_violations(records, keep=()), segment_ranges(clean_segments(segments)))
+    counts = counted.where(F.col("physical_id") > 0).groupBy("physical_id", "year").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/updates/batch_id={batch_id}")
@@ -58,36 +63,23 @@ def run_segment_year_counts(spark: SparkSession, source: str, state_dir: str,
     return _run(writer, f"{state_dir}/checkpoint", available_now)
 
 
-def segment_year_counts_result(spark: SparkSession, segments: DataFrame, state_dir: str) -> DataFrame:
-    """Counts per (physical_id, year) from the latest count of every address-year."""
+def segment_year_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current counts per (physical_id, year): each key's count from its latest batch."""
     updates = spark.read.parquet(f"{state_dir}/updates")
-    latest = updates.groupBy(*ADDRESS_YEAR).agg(F.max_by("n", "batch_id").alias("n"))
-    fits = probe_fits(latest, segment_entries(clean_segments(segments)))
-    winners = fits.groupBy(*ADDRESS_YEAR).agg(F.min("physical_id").alias("physical_id"), F.max("n").alias("n"))
-    rows = winners.where(F.col("physical_id") > 0).select("physical_id", "year", "n")
-    return segment_year_totals(rows)
+    return updates.groupBy("physical_id", "year").agg(F.max_by("n", "batch_id").alias("n"))
 
 
 def run_violation_quarantine(spark: SparkSession, source: str, segments: DataFrame, state_dir: str,
                              max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stream violation records and divert every uncountable one with its reason."""
-    reader = spark.readStream.schema(VIOLATION_TABLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(source)
-    segs = clean_segments(segments).persist()
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        violation_quarantine(batch, segs).write.mode("overwrite").parquet(
-            f"{state_dir}/quarantine/batch_id={batch_id}"
-        )
-
-    writer = records.writeStream.foreachBatch(store)
+    records = _reader(spark, VIOLATION_TABLE_SCHEMA, max_files_per_trigger).parquet(source)
+    rejected = violation_quarantine(records, clean_segments(segments))
+    writer = rejected.writeStream.format("parquet").option("path", f"{state_dir}/quarantine")
     return _run(writer, f"{state_dir}/checkpoint", available_now)
 
 
 def quarantine_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/quarantine").drop("batch_id")
+    return spark.read.parquet(f"{state_dir}/quarantine")
 
 
 def run_csv_line_ingest(spark: SparkSession, source: str, header: str, state_dir: str,
@@ -96,10 +88,7 @@ def run_csv_line_ingest(spark: SparkSession, source: str, header: str, state_dir
 
     ``header`` is the files' header line; lines equal to it are dropped.
     """
-    reader = spark.readStream.schema(LINE_TABLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source)
+    lines = _reader(spark, LINE_TABLE_SCHEMA, max_files_per_trigger).parquet(source)
     rows = violation_rows_from_lines(lines, header=header, all_fields=True)
     short = lines.where(F.col("line") != F.lit(header)).where(
         F.size(raw_csv_fields("line")) < MIN_VIOLATION_FIELDS

@@ -62,3 +62,16 @@ def test_violations_are_combined_before_the_first_shuffle(spark, data_root):
         path = ancestors(lines, i)
         first_exchange = next(k for k, name in enumerate(path) if name in ("Exchange", "ShuffleQueryStage"))
         assert "HashAggregate" in path[:first_exchange]
+
+
+def test_assignment_is_map_only(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assigned = jobs.assign_segment_ids(spark, folder)
+    assigned.collect()
+    lines = plan_text(assigned).splitlines()
+    scans = [i for i, line in enumerate(lines) if "Scan parquet" in line and "parking_violations" in line]
+    assert scans
+    for i in scans:
+        path = ancestors(lines, i)
+        assert "Exchange" not in path and "ShuffleQueryStage" not in path
+        assert "BroadcastHashJoin" in path

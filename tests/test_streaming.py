@@ -34,14 +34,14 @@ def test_segment_year_counts_survive_restart(spark, data_root, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     arrive(violations.where(F.col("src_file").isin(*files[:10])), staging, source, "a")
     # First run sees the first files only, then stops.
-    streams.run_segment_year_counts(spark, source, state, max_files_per_trigger=1)
-    assert streams.segment_year_counts_result(spark, segments, state).count() > 0
+    streams.run_segment_year_counts(spark, source, segments, state, max_files_per_trigger=1)
+    assert streams.segment_year_counts_result(spark, state).count() > 0
     # More files arrive; the restart continues from the checkpoint.
     arrive(violations.where(F.col("src_file").isin(*files[10:20])), staging, source, "b")
     arrive(violations.where(F.col("src_file").isin(*files[20:])), staging, source, "c")
-    streams.run_segment_year_counts(spark, source, state, max_files_per_trigger=1)
+    streams.run_segment_year_counts(spark, source, segments, state, max_files_per_trigger=1)
     got = {(r["physical_id"], r["year"]): r["n"]
-           for r in streams.segment_year_counts_result(spark, segments, state).collect()}
+           for r in streams.segment_year_counts_result(spark, state).collect()}
     matched = filter_matched(assign_segment_ids(clean_violations(violations), clean_segments(segments)))
     expected = {(r["physical_id"], r["year"]): r["count"]
                 for r in matched.groupBy("physical_id", "year").count().collect()}
