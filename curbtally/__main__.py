@@ -26,7 +26,7 @@ from curbtally.plans.report import report_from_csv_lines, violation_trend_report
 from curbtally.session import build_session
 from curbtally.sources.sinks import write_report_csv, write_table
 from curbtally.sources.tables import read_segments, read_violations
-from curbtally.sources.text import scan_text_files
+from curbtally.sources.text import first_file_header, scan_text_files, scan_text_lines
 
 
 def main(argv=None) -> None:
@@ -47,7 +47,10 @@ def main(argv=None) -> None:
         report = violation_trend_report(read_segments(spark, args.tables), read_violations(spark, args.tables))
         write_report_csv(report, args.output, mode=mode)
     elif args.command == "report-csv":
-        report = report_from_csv_lines(scan_text_files(spark, args.segments), scan_text_files(spark, args.violations))
+        report = report_from_csv_lines(
+            scan_text_files(spark, args.segments), scan_text_lines(spark, args.violations),
+            violation_header=first_file_header(spark, args.violations),
+        )
         write_report_csv(report, args.output, mode=mode)
     elif args.command == "incremental":
         incremental.incremental_trend_report(

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows shipped to every executor. The segment index of a
-# whole city (about a quarter of a million listings) is far below it.
-DEFAULT_BROADCAST_ROWS = 5_000_000
+# Largest number of rows shipped to every executor (about 200 MB of narrow
+# rows). The resolved ranges of a whole city, about 120,000 segments with two
+# names and two sides each, are well below it.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

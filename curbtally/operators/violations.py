@@ -56,20 +56,24 @@ def filter_known_borough(violations: DataFrame) -> DataFrame:
 
 def parse_violation_fields(violations: DataFrame, keep=("summons_number", "src_file"),
                            strict: bool = False) -> DataFrame:
-    """Year, borough, house number and street key next to the kept columns."""
+    """Year, borough, house number and street key next to the kept columns.
+
+    The parsed fields come out of a generator: filters and lookups on them
+    then read the values instead of parsing each field again.
+    """
     number = house_number_strict if strict else house_number
-    return violations.select(
-        *keep,
+    parsed = F.struct(
         issue_year("issue_date").alias("year"),
         borough_code("violation_county").alias("borocode"),
         number("house_number").alias("house_no"),
         street_key("street_name").alias("street"),
     )
+    return violations.select(*keep, F.inline(F.array(parsed)))
 
 
 def is_clean(year="year", borocode="borocode", first_year: int = FIRST_YEAR,
              last_year: int = LAST_YEAR) -> F.Column:
-    return F.col(year).between(first_year, last_year) & F.col(borocode).isNotNull()
+    return F.col(year).isin(*range(first_year, last_year + 1)) & F.col(borocode).isNotNull()
 
 
 def clean_violations(violations: DataFrame, keep=("summons_number", "src_file"),

@@ -38,10 +38,17 @@ def violation_trend_report(segments: DataFrame, violations: DataFrame,
     return complete_report(segs, segment_counts(counted_violations(clean, segs)))
 
 
-def report_from_csv_lines(segment_lines: DataFrame, violation_lines: DataFrame) -> DataFrame:
-    """The same report from the raw text of the segment and violation files."""
-    segments = segment_rows_from_lines(segment_lines)
-    violations = violation_rows_from_lines(violation_lines)
+def report_from_csv_lines(segment_lines: DataFrame, violation_lines: DataFrame,
+                          segment_header: str | None = None,
+                          violation_header: str | None = None) -> DataFrame:
+    """The same report from the raw text of the segment and violation files.
+
+    Segment lines carry ``(src_file, line_no)``, which gives the file order;
+    violation lines need only ``line``. Headers are found from the lines
+    unless given.
+    """
+    segments = segment_rows_from_lines(segment_lines, segment_header)
+    violations = violation_rows_from_lines(violation_lines, violation_header)
     return violation_trend_report(segments, violations, order_cols=FILE_ORDER)
 
 

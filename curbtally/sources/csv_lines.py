@@ -53,13 +53,13 @@ def split_once(lines: DataFrame, *keep: str) -> DataFrame:
 def _rows_by_position(lines: DataFrame, positions: dict[str, int], min_fields: int,
                       header: str | None) -> DataFrame:
     body = drop_header_lines(lines, header)
-    raw = split_once(body, "src_file", "line_no")
+    keep = [c for c in ("src_file", "line_no") if c in lines.columns]
+    raw = split_once(body, *keep)
     wide = raw.where(F.size("raw") >= min_fields)
-    return wide.select(
-        "src_file",
-        "line_no",
-        *[csv_field(F.col("raw"), pos).alias(name) for name, pos in positions.items()],
-    )
+    # The fields, too, are produced by a generator, so that later parsing of
+    # a field reads it instead of unquoting it again.
+    fields = F.struct(*[csv_field(F.col("raw"), pos).alias(name) for name, pos in positions.items()])
+    return wide.select(*keep, F.inline(F.array(fields)))
 
 
 def segment_rows_from_lines(lines: DataFrame, header: str | None = None) -> DataFrame:

@@ -79,6 +79,30 @@ def scan_text_files(spark: SparkSession, paths, name_by: str = "file") -> DataFr
     ).drop("copy")
 
 
+def scan_text_lines(spark: SparkSession, paths) -> DataFrame:
+    """Read files, folders or globs as ``(src_file, line)`` rows, without numbering.
+
+    For inputs whose rows do not need their position, this is a plain
+    splittable text scan.
+    """
+    listed = split_paths(paths)
+    if not listed:
+        raise ValueError("no input paths")
+    return spark.read.text(listed).select(
+        F.col("_metadata.file_name").alias("src_file"), F.col("value").alias("line")
+    )
+
+
+def first_file_header(spark: SparkSession, paths) -> str | None:
+    """Line 1 of the alphabetically first file, reading only the start of that file."""
+    files = spark.read.text(split_paths(paths)).inputFiles()
+    if not files:
+        return None
+    first = min(files, key=lambda f: (f.rsplit("/", 1)[-1], f))
+    row = spark.read.text(first).limit(1).first()
+    return None if row is None else row["value"]
+
+
 def header_line(lines: DataFrame) -> str | None:
     """The first line of the alphabetically first file, or None without lines."""
     row = (
