@@ -86,18 +86,6 @@ def clean_violations(violations: DataFrame, keep=("summons_number", "src_file"),
     return parsed.where(is_clean())
 
 
-def address_year_counts(clean: DataFrame) -> DataFrame:
-    """Clean violations counted per (street, borocode, house_no, year).
-
-    This is the first and only shuffle of the violation rows: the partial
-    aggregate combines map-side, so a hot street or address leaves each task
-    as one row per address and year.
-    """
-    return clean.groupBy("street", "borocode", "house_no", "year").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
 def issue_years(violations: DataFrame) -> DataFrame:
     """Each distinct non-null issue date with its calendar year."""
     dates = violations.select("issue_date").where(F.col("issue_date").isNotNull()).distinct()

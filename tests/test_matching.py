@@ -133,3 +133,20 @@ def test_join_address_range_counts_fits_and_rows(spark):
     assert got == {45: (10, 2, 2), 3: (20, 1, 1), None: (None, 0, 1)}
     fits = match_parity_range(clean, segs_df).where(F.col("house_no") == 45).count()
     assert fits == 2
+
+
+def test_quarantine_reasons_in_order(spark):
+    from curbtally.operators.quality import QUARANTINE_REASONS, violation_quarantine
+
+    segs = [seg("0", 1, "BAY ST", "5"), seg("3", 2, "BAY ST", "5"), seg("4", 3, "OAK ST", "1", "1", "9", "2", "8")]
+    vios = [vio("2016-01-05", "R", "10", "BAY ST"),      # bad_date
+            vio("01/05/2014", "R", "10", "BAY ST"),      # year_out_of_range
+            vio("01/05/2016", "BK", "10", "BAY ST"),     # unknown_county
+            vio("01/05/2016", "NY", "10", "BAY ST"),     # unknown_street: right name, wrong borough
+            vio("01/05/2016", "NY", "5A", "OAK ST"),     # bad_house_number
+            vio("01/05/2016", "NY", "51", "OAK ST"),     # no_range_match
+            vio("01/05/2016", "R", "10", "BAY ST"),      # matched_segment_zero
+            vio("01/05/2016", "NY", "4", "OAK ST")]      # counted
+    rows = violation_quarantine(violations_df(spark, vios), clean_segments(segments_df(spark, segs)))
+    got = [r["reason"] for r in rows.orderBy("summons_number").collect()]
+    assert got == list(QUARANTINE_REASONS)
