@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbtally.operators.joins import broadcast_if_small
+from curbtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # House numbers per bucket of the range join.
 BUCKET_WIDTH = 100
@@ -75,25 +75,12 @@ def range_entries(listings: DataFrame, rank: str = "physical_id", payload=(),
     """Bucketed side ranges: ``street, borocode, parity, bucket, low, high, rank, payload``.
 
     Parity 0 is the right (even) side, parity 1 the left (odd) side. Ranges
-    with a NULL bound or ``low > high`` fit nothing and are left out.
+    with a NULL bound or ``low > high`` fit nothing and are left out. A
+    segment listed twice under one key gives one entry per side.
     """
-    sides = listings.select(
-        "street", "borocode", rank, *payload,
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("parity"), F.col("r_low").alias("low"), F.col("r_high").alias("high")),
-            F.struct(F.lit(1).alias("parity"), F.col("l_low").alias("low"), F.col("l_high").alias("high")),
-        )).alias("side"),
-    ).select("street", "borocode", rank, *payload, "side.*")
-    usable = sides.where(
-        F.col("low").isNotNull() & F.col("high").isNotNull() & (F.col("low") <= F.col("high"))
-    ).distinct()
-    low_b = F.floor(F.col("low") / bucket_width)
-    high_b = F.floor(F.col("high") / bucket_width)
-    buckets = F.when(high_b - low_b < max_buckets, F.sequence(low_b, high_b)).otherwise(
-        F.array(F.lit(CATCH_ALL_BUCKET).cast("bigint"))
-    )
+    usable = _side_ranges(listings, rank, payload).distinct()
     return usable.select(
-        "street", "borocode", "parity", F.explode(buckets).alias("bucket"),
+        "street", "borocode", "parity", _bucketed(usable, "low", "high", bucket_width, max_buckets).alias("bucket"),
         "low", "high", rank, *payload,
     )
 
@@ -106,6 +93,26 @@ def segment_entries(segments: DataFrame, rank: str = "physical_id", payload=())
 LONG_MAX = 9223372036854775807
 
 
+def _side_ranges(listings: DataFrame, rank: str, payload=()) -> DataFrame:
+    """One row per listing side that can fit a number: key, parity, low, high, rank, payload."""
+    sides = listings.select(
+        "street", "borocode", rank, *payload,
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("parity"), F.col("r_low").alias("low"), F.col("r_high").alias("high")),
+            F.struct(F.lit(1).alias("parity"), F.col("l_low").alias("low"), F.col("l_high").alias("high")),
+        )).alias("side"),
+    ).select("street", "borocode", rank, *payload, "side.*")
+    return sides.where(F.col("low").isNotNull() & F.col("high").isNotNull() & (F.col("low") <= F.col("high")))
+
+
+def _bucketed(df: DataFrame, low: str, high: str, bucket_width: int, max_buckets: int) -> F.Column:
+    low_b = F.floor(F.col(low) / bucket_width)
+    high_b = F.floor(F.col(high) / bucket_width)
+    return F.explode(F.when(high_b - low_b < max_buckets, F.sequence(low_b, high_b)).otherwise(
+        F.array(F.lit(CATCH_ALL_BUCKET).cast("bigint"))
+    ))
+
+
 def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
                     bucket_width: int = BUCKET_WIDTH, max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Disjoint house-number intervals per (street, borocode, parity), each with its winner.
@@ -116,33 +123,32 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
     range covering it, so a house number lies in at most one interval and
     that interval names its segment. Everything here runs on the segment
     dimension; the violations then need a single lookup per row.
+
+    Repeated cut points only make empty intervals, which are dropped, and a
+    segment listed twice under one key does not change a minimum, so no
+    deduplication is needed.
     """
-    listings = segment_listings(segments, rank, payload)
-    sides = range_entries(listings, rank, payload, bucket_width, max_buckets) \
-        .select("street", "borocode", "parity", "low", "high", rank, *payload).distinct()
     key = ["street", "borocode", "parity"]
+    sides = _side_ranges(segment_listings(segments, rank, payload), rank, payload)
     cuts = sides.select(*key, F.explode(F.array(
         F.col("low"), F.when(F.col("high") < LONG_MAX, F.col("high") + 1)
-    )).alias("start")).where(F.col("start").isNotNull()).distinct()
-    top = sides.groupBy(*key).agg(F.max("high").alias("top"))
+    )).alias("start")).where(F.col("start").isNotNull())
     in_key = Window.partitionBy(*key).orderBy("start")
-    intervals = cuts.join(top, key).select(
-        *key, "start", F.coalesce(F.lead("start").over(in_key) - 1, F.col("top")).alias("end")
-    ).where(F.col("start") <= F.col("end"))
-    # Which ranges cover each interval: the interval's start is probed like a house number.
-    probe = intervals.select(*key, "start", "end").withColumnRenamed("parity", "side")
-    entries = range_entries(listings, rank, payload, bucket_width, max_buckets)
-    fits = probe_fits(probe, entries, house="start", parity_col="side")
-    won = fits.groupBy(*key[:2], "side", "start", "end").agg(
-        F.min(rank).alias(rank), *[F.min_by(p, rank).alias(p) for p in payload]
+    # The last cut of a key ends nothing that is covered, unless a range reaches the largest value.
+    end = F.coalesce(F.lead("start").over(in_key) - 1, F.lit(LONG_MAX).cast("bigint"))
+    intervals = cuts.select(*key, "start", end.alias("end")).where(F.col("start") <= F.col("end"))
+    entries = sides.select(
+        "street", "borocode", "parity", _bucketed(sides, "low", "high", bucket_width, max_buckets).alias("bucket"),
+        "low", "high", rank, *payload,
     )
-    low_b = F.floor(F.col("start") / bucket_width)
-    high_b = F.floor(F.col("end") / bucket_width)
-    buckets = F.when(high_b - low_b < max_buckets, F.sequence(low_b, high_b)).otherwise(
-        F.array(F.lit(CATCH_ALL_BUCKET).cast("bigint"))
+    probe = intervals.withColumnRenamed("parity", "side")
+    fits = probe_fits(probe, broadcast_if_small(entries), house="start", parity_col="side")
+    won = fits.groupBy("street", "borocode", "side", "start", "end").agg(
+        F.min(rank).alias(rank), *[F.min_by(p, rank).alias(p) for p in payload]
     )
     return won.select(
-        "street", "borocode", F.col("side").alias("parity"), F.explode(buckets).alias("bucket"),
+        "street", "borocode", F.col("side").alias("parity"),
+        _bucketed(won, "start", "end", bucket_width, max_buckets).alias("bucket"),
         F.col("start").alias("low"), F.col("end").alias("high"), rank, *payload,
     )
 
@@ -170,6 +176,8 @@ def lookup_segment(df: DataFrame, ranges: DataFrame, house: str = "house_no",
     the rows of ``df`` are not shuffled.
     """
     out_cols = [rank, *payload]
+    # One row count bounds both parts.
+    hint = F.broadcast if ranges.count() <= DEFAULT_BROADCAST_ROWS else (lambda part: part)
     narrow = ranges.where(F.col("bucket") != CATCH_ALL_BUCKET)
     wide = ranges.where(F.col("bucket") == CATCH_ALL_BUCKET)
     base = df.withColumn("_parity", F.pmod(F.col(house), F.lit(2)).cast("int")) \
@@ -187,7 +195,7 @@ def lookup_segment(df: DataFrame, ranges: DataFrame, house: str = "house_no",
                 & F.col(house).between(F.col(f"_lo{i}"), F.col(f"_hi{i}")))
         if bucket_col:
             cond = cond & (F.col(bucket_col) == F.col(f"_k{i}"))
-        step = step.join(broadcast_if_small(r), cond, "left")
+        step = step.join(hint(r), cond, "left")
     return step.select(
         *df.columns, *[F.coalesce(F.col(f"_{c}0"), F.col(f"_{c}1")).alias(c) for c in out_cols]
     )
