@@ -29,7 +29,7 @@ from curbtally.sources.tables import read_segments, read_violations
 from curbtally.sources.text import first_file_header, scan_text_files, scan_text_lines
 
 
-def main(argv=None) -> None:
+def parse_args(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="curbtally")
     parser.add_argument("command", choices=["report", "report-csv", "incremental", "quarantine"])
     parser.add_argument("output")
@@ -39,9 +39,11 @@ def main(argv=None) -> None:
     parser.add_argument("--state", help="folder of stored counts for incremental runs")
     parser.add_argument("--master", help="Spark master for local runs, such as local[8]")
     parser.add_argument("--no-overwrite", action="store_true", help="fail if OUTPUT exists")
-    args = parser.parse_args(argv)
+    return parser.parse_args(argv)
 
-    spark = build_session(master=args.master)
+
+def run(spark, args: argparse.Namespace) -> None:
+    """Run one command in an existing session."""
     mode = "error" if args.no_overwrite else "overwrite"
     if args.command == "report":
         report = violation_trend_report(read_segments(spark, args.tables), read_violations(spark, args.tables))
@@ -59,7 +61,15 @@ def main(argv=None) -> None:
     else:
         rows = violation_quarantine(read_violations(spark, args.tables), clean_segments(read_segments(spark, args.tables)))
         write_table(rows, args.output, mode=mode)
-    spark.stop()
+
+
+def main(argv=None) -> None:
+    args = parse_args(argv)
+    spark = build_session(master=args.master)
+    try:
+        run(spark, args)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
