@@ -31,12 +31,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from curbtally.operators.segments import filter_numeric_ids, parse_segment_row
+from curbtally.session import shared_dir
 
 # House numbers per bucket of the range join.
 BUCKET_WIDTH = 100
 # Entries spanning more buckets than this are probed through the catch-all bucket.
 MAX_BUCKETS = 64
 CATCH_ALL_BUCKET = -1
+# Largest house number or bound; a range ending here has no cut after it.
+LONG_MAX = 9223372036854775807
 
 ADDRESS_KEYS = ("street", "borocode", "house_no")
 
@@ -80,7 +84,7 @@ def range_entries(listings: DataFrame, rank: str = "physical_id", payload=(),
     """
     usable = _side_ranges(listings, rank, payload).distinct()
     return usable.select(
-        "street", "borocode", "parity", _bucketed(usable, "low", "high", bucket_width, max_buckets).alias("bucket"),
+        "street", "borocode", "parity", _bucketed("low", "high", bucket_width, max_buckets).alias("bucket"),
         "low", "high", rank, *payload,
     )
 
@@ -90,9 +94,6 @@ def segment_entries(segments: DataFrame, rank: str = "physical_id", payload=())
     return broadcast_if_small(range_entries(segment_listings(segments, rank, payload), rank, payload))
 
 
-LONG_MAX = 9223372036854775807
-
-
 def _side_ranges(listings: DataFrame, rank: str, payload=()) -> DataFrame:
     """One row per listing side that can fit a number: key, parity, low, high, rank, payload."""
     sides = listings.select(
@@ -105,7 +106,8 @@ def _side_ranges(listings: DataFrame, rank: str, payload=()) -> DataFrame:
     return sides.where(F.col("low").isNotNull() & F.col("high").isNotNull() & (F.col("low") <= F.col("high")))
 
 
-def _bucketed(df: DataFrame, low: str, high: str, bucket_width: int, max_buckets: int) -> F.Column:
+def _bucketed(low: str, high: str, bucket_width: int, max_buckets: int) -> F.Column:
+    """The buckets a range spans, or only the catch-all bucket if it spans too many."""
     low_b = F.floor(F.col(low) / bucket_width)
     high_b = F.floor(F.col(high) / bucket_width)
     return F.explode(F.when(high_b - low_b < max_buckets, F.sequence(low_b, high_b)).otherwise(
@@ -138,7 +140,7 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
     end = F.coalesce(F.lead("start").over(in_key) - 1, F.lit(LONG_MAX).cast("bigint"))
     intervals = cuts.select(*key, "start", end.alias("end")).where(F.col("start") <= F.col("end"))
     entries = sides.select(
-        "street", "borocode", "parity", _bucketed(sides, "low", "high", bucket_width, max_buckets).alias("bucket"),
+        "street", "borocode", "parity", _bucketed("low", "high", bucket_width, max_buckets).alias("bucket"),
         "low", "high", rank, *payload,
     )
     probe = intervals.withColumnRenamed("parity", "side")
@@ -148,7 +150,7 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
     )
     return won.select(
         "street", "borocode", F.col("side").alias("parity"),
-        _bucketed(won, "start", "end", bucket_width, max_buckets).alias("bucket"),
+        _bucketed("start", "end", bucket_width, max_buckets).alias("bucket"),
         F.col("start").alias("low"), F.col("end").alias("high"), rank, *payload,
     )
 
@@ -159,8 +161,6 @@ def segment_ranges(segments: DataFrame, rank: str = "physical_id", payload=()) -
     Writing them cuts their lineage, so the size checks and the lookups read
     the same small table instead of computing it again.
     """
-    from curbtally.session import shared_dir
-
     ranges = resolved_ranges(segments, rank, payload)
     shared_dir(ranges.sparkSession)
     return ranges.checkpoint(eager=True)
@@ -172,8 +172,8 @@ def lookup_segment(df: DataFrame, ranges: DataFrame, house: str = "house_no",
 
     Two lookups, one by the row's bucket and one in the catch-all bucket;
     the intervals are disjoint, so at most one of them matches and every row
-    comes out exactly once. Each side is broadcast after its size check, so
-    the rows of ``df`` are not shuffled.
+    comes out exactly once. Both are broadcast when the row count of
+    ``ranges`` allows, so the rows of ``df`` are not shuffled.
     """
     out_cols = [rank, *payload]
     # One row count bounds both parts.
@@ -311,8 +311,6 @@ def unmatched_street_keys(clean: DataFrame, segments: DataFrame) -> DataFrame:
 
 def raw_row_segments(segments: DataFrame) -> DataFrame:
     """Every raw row with a numeric id and an all-digit borough, parsed, not deduplicated."""
-    from curbtally.operators.segments import filter_numeric_ids, parse_segment_row
-
     parsed = parse_segment_row(filter_numeric_ids(segments))
     return parsed.where(F.col("borocode").isNotNull())
 

@@ -150,3 +150,19 @@ def test_quarantine_reasons_in_order(spark):
     rows = violation_quarantine(violations_df(spark, vios), clean_segments(segments_df(spark, segs)))
     got = [r["reason"] for r in rows.orderBy("summons_number").collect()]
     assert got == list(QUARANTINE_REASONS)
+
+
+def test_extreme_and_wide_ranges(spark):
+    top = str(2 ** 63 - 1)
+    segs = [seg("9", 1, "LONG RD", "1", "1", "99", "0", top),          # right side reaches the largest value
+            seg("5", 2, "LONG RD", "1", "1", "999999", "100", "200"),  # narrow right range inside the wide one
+            seg("7", 3, "LONG RD", "1", "3", "3", "2", "2")]
+    vios = [vio("01/02/2016", "NY", str(2 ** 63 - 2), "LONG RD"),     # only the wide range
+            vio("01/02/2016", "NY", "150", "LONG RD"),               # wide (9) and narrow (5): 5 wins
+            vio("01/02/2016", "NY", "500001", "LONG RD"),            # odd, left side of 5 only
+            vio("01/02/2016", "NY", "3", "LONG RD"),                 # odd: 5 and 7 and 9 fit, 5 wins
+            vio("01/02/2016", "NY", "", "LONG RD"),                  # blank is 0: only 9 starts at 0
+            vio("01/02/2016", "NY", "99999999999999999999", "LONG RD")]  # over 64 bits: no number
+    assert assigned(spark, segs, vios) == [9, 5, 5, 5, 9, None]
+    expected = brute_force(segs, [v for v in vios[:-1]]) + [None]
+    assert assigned(spark, segs, vios) == expected
