@@ -146,3 +146,41 @@ def late_file_records(violations: DataFrame) -> DataFrame:
         F.count(F.when(F.col("record_fy") < F.col("file_fy"), 1)).alias("n_from_earlier_years"),
         F.count(F.when(F.col("record_fy") > F.col("file_fy"), 1)).alias("n_from_later_years"),
     )
+
+
+# Shapes of house numbers that do not parse, tested in this order. White
+# space is written out because the two regex engines define it differently.
+HOUSE_NUMBER_SHAPES = (
+    ("overflow", r"^[+]?[0-9]+$"),                         # digits only, but beyond 64 bits
+    ("non_ascii", r"[^\x00-\x7F]"),                        # full-width digits and other letters
+    ("fraction", r"/"),
+    ("decimal", r"[.]"),
+    ("letter_suffix", r"^[0-9][0-9 \t\n\x0B\f\r-]*[A-Za-z]+$"),
+    ("letters_only", r"^[A-Za-z]+$"),
+    ("signs_or_spaces", r"^[ \t\n\x0B\f\r+-]+$"),
+)
+
+
+def house_number_shapes(violations: DataFrame) -> DataFrame:
+    """House numbers that do not parse, grouped by shape, to guide the parser's rules.
+
+    Rows are counted per distinct value first (combined map-side), so a
+    value repeated on many rows costs one row in the shuffle. Columns:
+    shape, n_rows, n_values and example (the smallest value of the shape).
+    """
+    per_value = violations.where(F.col("house_number").isNotNull()).groupBy("house_number").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    bad = per_value.where(house_number("house_number").isNull())
+    joined = F.regexp_replace("house_number", r"[ \t\n\x0B\f\r-]", "")
+    shape = None
+    for name, pattern in HOUSE_NUMBER_SHAPES:
+        text = joined if name == "overflow" else F.col("house_number")
+        cond = text.rlike(pattern)
+        shape = F.when(cond, F.lit(name)) if shape is None else shape.when(cond, F.lit(name))
+    shaped = bad.withColumn("shape", shape.otherwise(F.lit("other")))
+    return shaped.groupBy("shape").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_values"),
+        F.min("house_number").alias("example"),
+    )

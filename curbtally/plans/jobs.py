@@ -253,6 +253,10 @@ def borough_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.borough_year_trend(_clean(spark, folder), _segs(spark, folder))
 
 
+def house_number_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return vio_ops.house_number_shapes(read_violations(spark, folder))
+
+
 def late_file_records(spark: SparkSession, folder: str) -> DataFrame:
     return vio_ops.late_file_records(read_violations(spark, folder))
 

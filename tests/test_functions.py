@@ -85,3 +85,18 @@ def test_csv_fields_long_quoted_value(spark):
     line = "17," + geometry + ",3"
     out = apply(spark, csv_fields, [line])[0]
     assert out[0] == "17" and out[2] == "3" and out[1].startswith("MULTILINESTRING") and len(out) == 3
+
+
+def test_house_number_shapes(spark):
+    from builders import vio, violations_df
+    from curbtally.operators.violations import house_number_shapes
+
+    values = ["12A", "12A", "12 1/2", "12.5", "W", "OPP", "-", " ", "１２３", "99999999999999999999",
+              "12e3", "187", "", None]
+    rows = violations_df(spark, [vio("01/02/2016", "NY", v, "OAK ST") for v in values])
+    got = {r["shape"]: (r["n_rows"], r["n_values"], r["example"]) for r in house_number_shapes(rows).collect()}
+    assert got == {
+        "letter_suffix": (2, 1, "12A"), "fraction": (1, 1, "12 1/2"), "decimal": (1, 1, "12.5"),
+        "letters_only": (2, 2, "OPP"), "signs_or_spaces": (2, 2, " "), "non_ascii": (1, 1, "１２３"),
+        "overflow": (1, 1, "99999999999999999999"), "other": (1, 1, "12e3"),
+    }
