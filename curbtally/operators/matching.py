@@ -328,3 +328,41 @@ def join_address_any_row(strict_clean: DataFrame, segments: DataFrame) -> DataFr
         "street", "borocode", F.col("house_no").alias("house_no_strict"),
         "src_line", "physical_id", "n_rows",
     )
+
+
+# Street-type words and their short forms, used only to suggest spellings.
+STREET_TYPE_ABBREVIATIONS = {
+    "street": "st", "avenue": "av", "ave": "av", "road": "rd", "place": "pl", "terrace": "ter",
+    "court": "ct", "drive": "dr", "boulevard": "blvd", "lane": "ln", "parkway": "pkwy",
+}
+
+
+def loose_street_key(street) -> F.Column:
+    """A street key with outer spaces trimmed, inner runs of spaces collapsed and
+    the last word abbreviated, for suggesting spellings (never for matching)."""
+    squeezed = F.trim(F.regexp_replace(street, r"[ \t\n\x0B\f\r]+", " "))
+    head = F.regexp_extract(squeezed, r"^(.* )?([^ ]*)$", 1)
+    last = F.regexp_extract(squeezed, r"^(.* )?([^ ]*)$", 2)
+    abbreviations = F.create_map(*[F.lit(x) for kv in STREET_TYPE_ABBREVIATIONS.items() for x in kv])
+    return F.concat(head, F.coalesce(F.element_at(abbreviations, last), last))
+
+
+def street_spelling_suggestions(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """Unmatched (street, borocode) keys with an indexed key of the same borough
+    that differs only in spacing or in the form of its street-type word.
+
+    ``suggestion`` is the smallest such indexed key, NULL if there is none;
+    ``n_candidates`` counts them. Both sides are per key, so the join works on
+    key counts, not on violation rows.
+    """
+    unmatched = unmatched_street_keys(clean, segments).withColumn("loose", loose_street_key(F.col("street")))
+    indexed = build_address_index(segments).select(
+        F.col("street").alias("indexed"), "borocode", loose_street_key(F.col("street")).alias("loose")
+    ).groupBy("loose", "borocode").agg(
+        F.min("indexed").alias("suggestion"), F.count(F.lit(1)).alias("n_candidates")
+    )
+    joined = unmatched.join(broadcast_if_small(indexed), ["loose", "borocode"], "left")
+    return joined.select(
+        "street", "borocode", "n_rows", "suggestion",
+        F.coalesce(F.col("n_candidates"), F.lit(0)).cast("bigint").alias("n_candidates"),
+    )

@@ -157,6 +157,10 @@ def unmatched_street_keys(spark: SparkSession, folder: str) -> DataFrame:
     return matching.unmatched_street_keys(_clean(spark, folder), _segs(spark, folder))
 
 
+def street_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.street_spelling_suggestions(_clean(spark, folder), _segs(spark, folder))
+
+
 # Counts and trends from matched dates.
 
 def count_by_segment_year(spark: SparkSession, folder: str) -> DataFrame:

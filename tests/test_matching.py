@@ -166,3 +166,20 @@ def test_extreme_and_wide_ranges(spark):
     assert assigned(spark, segs, vios) == [9, 5, 5, 5, 9, None]
     expected = brute_force(segs, [v for v in vios[:-1]]) + [None]
     assert assigned(spark, segs, vios) == expected
+
+
+def test_street_spelling_suggestions(spark):
+    from curbtally.operators.matching import street_spelling_suggestions
+
+    segs = [seg("1", 1, "OAK ST", "1", full="OAK STREET"), seg("2", 2, "ELM AV", "1", full="ELM AVENUE"),
+            seg("3", 3, "ELM AVE", "1")]
+    vios = [vio("01/02/2016", "NY", "4", "oak  st"), vio("01/02/2016", "NY", "4", " OAK ST"),
+            vio("01/02/2016", "NY", "4", "elm ave"), vio("01/02/2016", "NY", "4", "Elm  Avenue "),
+            vio("01/02/2016", "BX", "4", "oak st"), vio("01/02/2016", "NY", "4", "pine rd"),
+            vio("01/02/2016", "NY", "4", "oak street")]   # indexed: not a suggestion case
+    rows = street_spelling_suggestions(clean_violations(violations_df(spark, vios)),
+                                       clean_segments(segments_df(spark, segs)))
+    got = {(r["street"], r["borocode"]): (r["n_rows"], r["suggestion"], r["n_candidates"]) for r in rows.collect()}
+    assert got == {("oak  st", 1): (1, "oak st", 2), (" oak st", 1): (1, "oak st", 2),
+                   ("elm  avenue ", 1): (1, "elm av", 3), ("oak st", 2): (1, None, 0),
+                   ("pine rd", 1): (1, None, 0)}
