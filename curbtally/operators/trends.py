@@ -216,3 +216,31 @@ def street_year_counts(rows: DataFrame, segments: DataFrame) -> DataFrame:
     return totals.join(labels, "physical_id").groupBy("st_label_key", "borocode", "year").agg(
         F.sum("n").alias("n")
     )
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Segments whose yearly counts or slope differ between two reports.
+
+    A segment found in only one report counts as all zeros in the other.
+    Columns: physical_id, changed_years (years whose count changed,
+    ascending), delta_total (change of the five-year total), ols_before and
+    ols_after (NULL where the segment is missing). Both reports have one row
+    per segment, so the join works on dimension-sized data.
+    """
+    def side(df, tag):
+        return df.select("physical_id", *[F.col(c).alias(f"{tag}_{c}") for c in COUNT_COLUMNS],
+                         F.col("ols_coef").alias(f"ols_{tag}"))
+
+    joined = side(before, "before").join(side(after, "after"), "physical_id", "full")
+    diffs = [
+        F.when(F.coalesce(F.col(f"before_{c}"), F.lit(0)) != F.coalesce(F.col(f"after_{c}"), F.lit(0)), F.lit(y))
+        for c, y in zip(COUNT_COLUMNS, REPORT_YEARS)
+    ]
+    changed = F.filter(F.array(*diffs), lambda y: y.isNotNull())
+    delta = sum(F.coalesce(F.col(f"after_{c}"), F.lit(0)) - F.coalesce(F.col(f"before_{c}"), F.lit(0))
+                for c in COUNT_COLUMNS)
+    out = joined.select(
+        "physical_id", changed.alias("changed_years"), delta.cast("bigint").alias("delta_total"),
+        "ols_before", "ols_after",
+    )
+    return out.where((F.size("changed_years") > 0) | ~F.col("ols_before").eqNullSafe(F.col("ols_after")))
