@@ -7,7 +7,13 @@ from curbtally.sources.tables import (
     read_violations,
     table_path,
 )
-from curbtally.sources.text import drop_header_lines, header_line, scan_text_files
+from curbtally.sources.text import (
+    drop_header_lines,
+    first_file_header,
+    header_line,
+    scan_text_files,
+    scan_text_lines,
+)
 from curbtally.sources.csv_lines import (
     filter_row_width,
     ingest_centerline_csv,
@@ -22,6 +28,7 @@ from curbtally.sources.sinks import read_report_csv, write_report_csv, write_tab
 __all__ = [
     "drop_header_lines",
     "filter_row_width",
+    "first_file_header",
     "header_line",
     "ingest_centerline_csv",
     "ingest_violation_csv",
@@ -33,6 +40,7 @@ __all__ = [
     "read_violations",
     "scan_csv_named",
     "scan_text_files",
+    "scan_text_lines",
     "segment_rows_from_lines",
     "table_path",
     "violation_rows_from_lines",

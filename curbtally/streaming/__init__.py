@@ -7,6 +7,7 @@ write one folder per batch id.
 """
 
 from curbtally.streaming.jobs import (
+    quarantine_result,
     run_csv_line_ingest,
     run_segment_year_counts,
     run_violation_quarantine,
@@ -15,6 +16,7 @@ from curbtally.streaming.jobs import (
 )
 
 __all__ = [
+    "quarantine_result",
     "run_csv_line_ingest",
     "run_segment_year_counts",
     "run_violation_quarantine",

@@ -70,3 +70,20 @@ def test_csv_line_stream_equals_batch(spark, data_root, scratch_dir):
     expected = violation_rows_from_lines(lines, header=header, all_fields=True)
     assert Counter(tuple(r) for r in rows.collect()) == Counter(tuple(r) for r in expected.collect())
     assert rows.count() + short.count() == lines.where(F.col("line") != header).count()
+
+
+def test_csv_line_stream_restarts_without_loss_or_repeats(spark, data_root, scratch_dir):
+    folder = str(data_root / "odd")
+    lines = read_line_table(spark, folder, "violation_csv_lines")
+    header = header_line(lines)
+    staging, source = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "incoming")
+    state = os.path.join(scratch_dir, "state")
+    arrive(lines.where(F.col("line_no") % 2 == 0), staging, source, "a")
+    streams.run_csv_line_ingest(spark, source, header, state, max_files_per_trigger=1)
+    arrive(lines.where(F.col("line_no") % 2 == 1), staging, source, "b")
+    streams.run_csv_line_ingest(spark, source, header, state, max_files_per_trigger=1)
+    rows = spark.read.parquet(os.path.join(state, "rows"))
+    short = spark.read.parquet(os.path.join(state, "short_lines"))
+    expected = violation_rows_from_lines(lines, header=header, all_fields=True)
+    assert Counter(tuple(r) for r in rows.collect()) == Counter(tuple(r) for r in expected.collect())
+    assert rows.count() + short.count() == lines.where(F.col("line") != header).count()
