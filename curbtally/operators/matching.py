@@ -144,7 +144,9 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
         "low", "high", rank, *payload,
     )
     probe = intervals.withColumnRenamed("parity", "side")
-    fits = probe_fits(probe, broadcast_if_small(entries), house="start", parity_col="side")
+    # Both sides come from the dimension, so no hint is needed: a shuffle
+    # moves only dimension rows, and adaptive execution may still broadcast.
+    fits = probe_fits(probe, entries, house="start", parity_col="side")
     won = fits.groupBy("street", "borocode", "side", "start", "end").agg(
         F.min(rank).alias(rank), *[F.min_by(p, rank).alias(p) for p in payload]
     )
