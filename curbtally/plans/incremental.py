@@ -6,6 +6,11 @@ by a single Spark job, so it appears whole or not at all; a run counts only
 once its ``_SUCCESS`` marker exists. A run stopped midway leaves nothing that
 is read, and the next run takes its files again. The report is rewritten
 from the sum of all committed runs.
+
+Compaction writes a snapshot run: the summed counts and all file names so
+far, again as one committed job. Readers start from the latest committed
+snapshot and add only the runs after it, so reading stays bounded however
+many runs there were. Earlier runs are left in place and simply not read.
 """
 
 from __future__ import annotations
@@ -48,8 +53,30 @@ def committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
     return sorted(done)
 
 
-def stored_runs(spark: SparkSession, state_dir: str) -> DataFrame:
+SNAPSHOT_SUFFIX = "-snapshot"
+
+
+def live_runs(spark: SparkSession, state_dir: str) -> list[str]:
+    """Committed runs that are read: the latest snapshot and every run after it."""
     paths = committed_runs(spark, state_dir)
+    snapshots = [i for i, p in enumerate(paths) if p.endswith(SNAPSHOT_SUFFIX)]
+    return paths[snapshots[-1]:] if snapshots else paths
+
+
+def _new_run_path(spark: SparkSession, state_dir: str, suffix: str = "") -> str:
+    """A run folder whose id sorts after every committed run.
+
+    Ids start with a millisecond count that is the clock or one past the
+    latest committed run, whichever is larger, so their order is the order
+    of the runs even within one millisecond.
+    """
+    latest = [int(p.rsplit("run=", 1)[1][:15]) for p in committed_runs(spark, state_dir)]
+    stamp = max([int(time.time() * 1000)] + [t + 1 for t in latest])
+    return f"{state_dir}/runs/run={stamp:015d}-{uuid.uuid4().hex[:8]}{suffix}"
+
+
+def stored_runs(spark: SparkSession, state_dir: str) -> DataFrame:
+    paths = live_runs(spark, state_dir)
     if not paths:
         return spark.createDataFrame([], RUN_SCHEMA)
     return spark.read.schema(RUN_SCHEMA).parquet(*paths)
@@ -79,15 +106,36 @@ def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFra
     ]).unionByName(delta.select(
         F.lit("count").alias("kind"), F.lit(None).cast("string").alias("src_file"), "physical_id", "year", "n"
     ))
-    run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    run.write.mode("errorifexists").parquet(f"{state_dir}/runs/run={run_id}")
+    run.write.mode("errorifexists").parquet(_new_run_path(spark, state_dir))
+    return True
+
+
+def compact(spark: SparkSession, state_dir: str) -> bool:
+    """Write a snapshot of all live runs; False if there is nothing to compact."""
+    if len(live_runs(spark, state_dir)) < 2:
+        return False
+    files = processed_files(spark, state_dir).select(
+        F.lit("file").alias("kind"), "src_file",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RUN_SCHEMA.fields[2:]],
+    )
+    counts = stored_counts(spark, state_dir).select(
+        F.lit("count").alias("kind"), F.lit(None).cast("string").alias("src_file"), "physical_id", "year", "n"
+    )
+    files.unionByName(counts).write.mode("errorifexists").parquet(
+        _new_run_path(spark, state_dir, SNAPSHOT_SUFFIX)
+    )
     return True
 
 
 def incremental_trend_report(spark: SparkSession, segments: DataFrame, violations: DataFrame,
-                             state_dir: str, report_path: str) -> DataFrame:
-    """One run: take new files, then rewrite the report from the stored counts."""
+                             state_dir: str, report_path: str, compact_after: int | None = 20) -> DataFrame:
+    """One run: take new files, then rewrite the report from the stored counts.
+
+    When more than ``compact_after`` runs are live, a snapshot is written first.
+    """
     take_new_files(spark, segments, violations, state_dir)
+    if compact_after is not None and len(live_runs(spark, state_dir)) > compact_after:
+        compact(spark, state_dir)
     segs = clean_segments(segments)
     report = complete_report(segs, per_segment_counts(stored_counts(spark, state_dir)))
     write_report_csv(report, report_path, mode="overwrite")

@@ -46,3 +46,19 @@ def test_interrupted_run_is_not_counted(spark, data_root, scratch_dir):
     out = incremental.incremental_trend_report(spark, segments, violations, state, report_path)
     assert as_dict(out) == as_dict(violation_trend_report(segments, violations))
     assert len(incremental.committed_runs(spark, state)) == 1
+
+
+def test_compaction_keeps_the_report(spark, data_root, scratch_dir):
+    folder = str(data_root / "sf0.001")
+    segments, violations = read_segments(spark, folder), read_violations(spark, folder)
+    files = sorted(r[0] for r in violations.select("src_file").distinct().collect())
+    state, report_path = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "report")
+    seen = []
+    for i in range(0, len(files), 8):
+        seen += files[i:i + 8]
+        arrived = violations.where(F.col("src_file").isin(*seen))
+        out = incremental.incremental_trend_report(spark, segments, arrived, state, report_path, compact_after=2)
+        assert as_dict(out) == as_dict(violation_trend_report(segments, arrived))
+        assert len(incremental.live_runs(spark, state)) <= 3
+    assert any(p.endswith(incremental.SNAPSHOT_SUFFIX) for p in incremental.committed_runs(spark, state))
+    assert sorted(r[0] for r in incremental.processed_files(spark, state).collect()) == files
