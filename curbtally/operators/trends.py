@@ -90,11 +90,6 @@ def segment_year_rows(clean: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_year_totals(rows: DataFrame) -> DataFrame:
-    """``(physical_id, year, n)`` rows summed per key."""
-    return rows.groupBy("physical_id", "year").agg(F.sum("n").alias("n"))
-
-
 def per_segment_counts(rows: DataFrame) -> DataFrame:
     """Five yearly counts per segment from ``(physical_id, year, n)`` rows."""
     return rows.groupBy("physical_id").agg(*yearly_columns(n_col="n"))
@@ -212,8 +207,7 @@ def segments_without_violations(report: DataFrame) -> DataFrame:
 def street_year_counts(rows: DataFrame, segments: DataFrame) -> DataFrame:
     """Counted violations per (st_label_key, borocode, year) of the matched segment."""
     labels = broadcast_if_small(segments.select("physical_id", "st_label_key", "borocode"))
-    totals = segment_year_totals(rows)
-    return totals.join(labels, "physical_id").groupBy("st_label_key", "borocode", "year").agg(
+    return rows.join(labels, "physical_id").groupBy("st_label_key", "borocode", "year").agg(
         F.sum("n").alias("n")
     )
 
