@@ -76,3 +76,30 @@ def test_join_all_segments_keeps_only_known_ids(spark):
         SEGMENT_DATE_SCHEMA)
     got = {r["physical_id"]: tuple(r[1:]) for r in join_all_segments(ids, dates).collect()}
     assert got == {1: (0, 2, 0, 0, 0), 2: (0, 0, 0, 0, 0)}
+
+
+def test_late_file_records_fiscal_boundary(spark):
+    from builders import vio, violations_df
+    from curbtally.operators.violations import late_file_records
+
+    rows = [vio("06/30/2017", "NY", "1", "A", src_file="pv_fy2017_00.csv"),   # fiscal 2017: its own
+            vio("07/01/2017", "NY", "1", "A", src_file="pv_fy2017_00.csv"),   # fiscal 2018: later
+            vio("06/30/2016", "NY", "1", "A", src_file="pv_fy2017_00.csv"),   # fiscal 2016: earlier
+            vio("2017-01-01", "NY", "1", "A", src_file="pv_fy2017_00.csv"),   # not a date
+            vio("01/01/2017", "NY", "1", "A", src_file="other.csv")]          # file without a fiscal year
+    got = {r["src_file"]: tuple(r[1:]) for r in late_file_records(violations_df(spark, rows)).collect()}
+    assert got == {"pv_fy2017_00.csv": (2017, 4, 3, 1, 1), "other.csv": (None, 1, 1, 0, 0)}
+
+
+def test_borough_year_trend(spark):
+    from builders import seg, segments_df, vio, violations_df
+    from curbtally.operators.segments import clean_segments
+    from curbtally.operators.trends import borough_year_trend
+    from curbtally.operators.violations import clean_violations
+
+    segs = clean_segments(segments_df(spark, [seg("1", 1, "OAK ST", "1"), seg("2", 2, "ELM ST", "2")]))
+    vios = [vio("01/02/2016", "NY", "4", "OAK ST"), vio("01/02/2018", "NY", "4", "OAK ST"),
+            vio("01/02/2018", "NY", "6", "OAK ST"), vio("01/02/2017", "BX", "5", "ELM ST"),
+            vio("01/02/2017", "BX", "500", "ELM ST")]                          # no fit: not counted
+    got = {r["borocode"]: tuple(r[1:]) for r in borough_year_trend(clean_violations(violations_df(spark, vios)), segs).collect()}
+    assert got == {1: (0, 1, 0, 2, 0, 0.5), 2: (0, 0, 1, 0, 0, 0.0)}
