@@ -58,14 +58,15 @@ def with_trend(per_key: DataFrame, key: str = "physical_id") -> DataFrame:
     return per_key.select(key, *COUNT_COLUMNS, slope_of_counts().alias("ols_coef"))
 
 
-def counted_violations(clean: DataFrame, segments: DataFrame) -> DataFrame:
+def counted_violations(clean: DataFrame, segments: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Clean violations that the report counts, each with its segment id.
 
     A map-side lookup in the disjoint resolved ranges gives every row its
     lowest fitting segment; rows without one, or won by id 0, are dropped.
     The violation rows are not shuffled.
     """
-    return lookup_segment(clean, segment_ranges(segments)).where(F.col("physical_id") > 0)
+    ranges = segment_ranges(segments) if ranges is None else ranges
+    return lookup_segment(clean, ranges).where(F.col("physical_id") > 0)
 
 
 def segment_counts(counted: DataFrame) -> DataFrame:

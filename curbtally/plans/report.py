@@ -28,14 +28,16 @@ FILE_ORDER = ("src_file", "line_no")
 
 
 def violation_trend_report(segments: DataFrame, violations: DataFrame,
-                           order_cols=("src_line",)) -> DataFrame:
+                           order_cols=("src_line",), ranges: DataFrame | None = None) -> DataFrame:
     """Report rows from raw segment rows and raw violation records.
 
     ``order_cols`` give the file order that picks each id's first row.
+    ``ranges`` are resolved ranges of the same segments (``segment_ranges``
+    of their clean rows), for callers that build several reports over them.
     """
     segs = clean_segments(segments, order_cols)
     clean = clean_violations(violations, keep=())
-    return complete_report(segs, segment_counts(counted_violations(clean, segs)))
+    return complete_report(segs, segment_counts(counted_violations(clean, segs, ranges)))
 
 
 def report_from_csv_lines(segment_lines: DataFrame, violation_lines: DataFrame,
