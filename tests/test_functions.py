@@ -1,4 +1,7 @@
-"""Field parsers on hand-made values, including the odd ones."""
+"""Field parsers on hand-made values, including the odd ones.
+
+Every street name, number, date and line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Text files, CSV lines and the report writer."""
+"""Text files, CSV lines and the report writer.
+
+Every street name, number, date and line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

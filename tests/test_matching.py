@@ -1,4 +1,7 @@
-"""Assigning violations to segments: the cases that are easy to get wrong."""
+"""Assigning violations to segments: the cases that are easy to get wrong.
+
+Every street name, number, date and line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

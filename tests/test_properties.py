@@ -1,4 +1,7 @@
-"""Parsers against independent Python statements of their rules, on many random values."""
+"""Parsers against independent Python statements of their rules, on many random values.
+
+Every street name, number, date and line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The end-to-end report on built rows, and the laws it must keep."""
+"""The end-to-end report on built rows, and the laws it must keep.
+
+Every street name, number, date and line here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Yearly counts, zero filling and the least-squares slope."""
+"""Yearly counts, zero filling and the least-squares slope.
+
+Every street name, number, date and line here is made up for the tests.
+"""
 
 from __future__ import annotations
 
