@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbtally.functions import issue_year
 from curbtally.operators.joins import broadcast_if_small
 from curbtally.operators.matching import lookup_segment, segment_ranges
+from curbtally.operators.violations import clean_violations
 from curbtally.schemas import REPORT_YEARS, year_column
 
 FIRST_YEAR, LAST_YEAR = REPORT_YEARS[0], REPORT_YEARS[-1]
@@ -239,3 +240,26 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "ols_before", "ols_after",
     )
     return out.where((F.size("changed_years") > 0) | ~F.col("ols_before").eqNullSafe(F.col("ols_after")))
+
+
+def fleet_plate_share(violations: DataFrame, segments: DataFrame, min_violations: int = 20) -> DataFrame:
+    """Per segment: counted violations, those of fleet plates, and their share.
+
+    A fleet plate is one with at least ``min_violations`` records in the
+    violation table. Plate counts combine map-side; the fleet plates are few
+    and are broadcast after their size check, so the counted violations are
+    looked up without a shuffle.
+    """
+    plates = violations.where(F.col("plate_id").isNotNull()).groupBy("plate_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    fleet = plates.where(F.col("n") >= min_violations).select("plate_id", F.lit(True).alias("fleet"))
+    counted = counted_violations(clean_violations(violations, keep=("plate_id",)), segments)
+    tagged = counted.join(broadcast_if_small(fleet), "plate_id", "left")
+    per_segment = tagged.groupBy("physical_id").agg(
+        F.count(F.lit(1)).alias("n_counted"),
+        F.count(F.when(F.col("fleet"), F.lit(1))).alias("n_fleet"),
+    )
+    return per_segment.select(
+        "physical_id", "n_counted", "n_fleet", (F.col("n_fleet") / F.col("n_counted")).alias("fleet_share")
+    )

@@ -257,6 +257,10 @@ def borough_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.borough_year_trend(_clean(spark, folder), _segs(spark, folder))
 
 
+def fleet_plate_share(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.fleet_plate_share(read_violations(spark, folder), _segs(spark, folder))
+
+
 def house_number_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return vio_ops.house_number_shapes(read_violations(spark, folder))
 

@@ -106,3 +106,19 @@ def test_borough_year_trend(spark):
             vio("01/02/2017", "BX", "500", "ELM ST")]                          # no fit: not counted
     got = {r["borocode"]: tuple(r[1:]) for r in borough_year_trend(clean_violations(violations_df(spark, vios)), segs).collect()}
     assert got == {1: (0, 1, 0, 2, 0, 0.5), 2: (0, 0, 1, 0, 0, 0.0)}
+
+
+def test_fleet_plate_share(spark):
+    from builders import seg, segments_df, vio, violations_df
+    from curbtally.operators.segments import clean_segments
+    from curbtally.operators.trends import fleet_plate_share
+
+    segs = clean_segments(segments_df(spark, [seg("1", 1, "OAK ST", "1"), seg("2", 2, "ELM ST", "1")]))
+    vios = ([vio("01/02/2016", "NY", "4", "OAK ST", plate_id="FLEET1")] * 2
+            + [vio("01/02/2013", "NY", "4", "OAK ST", plate_id="FLEET1")]      # not counted, still a record
+            + [vio("01/02/2016", "NY", "4", "OAK ST", plate_id="CAR1"),
+               vio("01/02/2016", "NY", "6", "ELM ST", plate_id="CAR2"),
+               vio("01/02/2016", "NY", "8", "ELM ST", plate_id=None)])
+    got = {r["physical_id"]: tuple(r[1:]) for r in
+           fleet_plate_share(violations_df(spark, vios), segs, min_violations=3).collect()}
+    assert got == {1: (3, 2, 2 / 3), 2: (2, 0, 0.0)}
