@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
 from curbtally.llm.frames import read_documents
 from curbtally.llm.mixing import mix_sources
+from curbtally.llm.near_duplicates import near_duplicate_groups
 from curbtally.llm.quality_rules import judge_quality
 from curbtally.llm.secret_scan import dismissal_limit, with_secrets
 from curbtally.llm.spans import as_text
@@ -51,3 +52,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("secrets", lambda one: one["kind"] != "random")
     count = lambda kind: F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(as_text(known), 256).alias("base_sha256"), as_text(F.col("secrets")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and whether it is the one to keep."""
+    return near_duplicate_groups(read_documents(spark, folder))
