@@ -186,3 +186,10 @@ def judge_quality(
     rest = judged.where("base_failed").select("doc_id", "statistics", "base_failed", F.lit(None).cast("double").alias("distance"))
     kept = F.coalesce(F.col("distance") <= max_distance, F.lit(False))
     return distances.unionByName(rest).select("doc_id", "statistics.*", "base_failed", "distance", kept.alias("kept"))
+
+
+def keep_good(df: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
+    """`df` without the documents that the quality rules reject."""
+    rejected = judge_quality(df, doc_id, **settings).where("not kept").select(F.col("doc_id").alias("rejected_id"))
+    rejected = written(rejected, "rejected-ids")
+    return df.join(rejected, df[doc_id].eqNullSafe(rejected["rejected_id"]), "left_anti")
