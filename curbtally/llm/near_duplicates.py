@@ -10,8 +10,8 @@ their sets have at least 85 % in common, and groups are what links connect.
    without a common key, at any distance, has a chance of about one in a million.
 3. In each bucket the smallest id is the hub. Every document is compared with one hub only, so a group of
    near copies costs one comparison per copy and becomes one component at once.
-4. Only where a bucket still holds several components are its documents paired, and only pairs with close
-   256-bit sketches leave that join. They are the loose groups, whose documents differ in many places.
+4. Only where a bucket still holds several components are its documents paired. They are the loose groups,
+   whose documents differ in many places, so only pairs with close 2,048-bit sketches leave that join.
 5. All links are confirmed on the full shingle sets.
 
 Documents without words have no shingles and are linked with nothing. Null ids can't be linked; such rows
@@ -33,17 +33,23 @@ from curbtally.llm.frames import with_arrow_columns, written
 from curbtally.llm.shingles import MinHasher, mix, shingle_hashes, text_slices
 
 CHUNKS, CHUNK_VALUES = 9, 6
-SKETCH_WORDS = 4
-#: Differing sketch bits of a pair that is still compared: 4.8 standard deviations above the mean at 85 %.
-SKETCH_CUT = 39
+#: 64-bit words of the sketch that all documents have, and of the one for documents in shared buckets.
+SKETCH_WORDS, FINE_WORDS = 4, 32
+#: Differing sketch bits of a pair that is still compared: 4.5 standard deviations above the mean at 85 %.
+SKETCH_CUT, FINE_CUT = 38, 207
 
-_hasher = MinHasher(64 * SKETCH_WORDS, seed=85)
+_hasher, _fine_hasher = MinHasher(64 * SKETCH_WORDS, seed=85), MinHasher(64 * FINE_WORDS, seed=58)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def _bits(mixed: np.ndarray) -> np.ndarray:
+    """One bit of each value, packed into 64-bit words."""
+    return np.packbits((mixed >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.uint64)
+
+
 def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
     """`df` with `n_shingles`, a 128-bit code of the shingle set, its signature and its sketch."""
     columns = {"n_shingles": T.LongType(), "set_a": T.LongType(), "set_b": T.LongType(), "signature": T.BinaryType()}
@@ -60,7 +66,7 @@ def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
         values = np.concatenate(minima)
         mixed = mix(values.astype(np.uint64) + np.uint64(1))
         short = (mixed[:, : CHUNKS * CHUNK_VALUES] & np.uint64(0xFFFF)).astype(np.uint16)
-        bits = np.packbits((mixed >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.uint64)
+        bits = _bits(mixed)
         codes_ = np.array(codes, np.uint64).reshape(-1, 2)
         made = {"n_shingles": pa.array(sizes, pa.int64()), "set_a": _signed(codes_[:, 0]), "set_b": _signed(codes_[:, 1])}
         made["signature"] = pa.array([row.tobytes() for row in short], pa.binary())
@@ -84,24 +90,31 @@ def _with_keys(df: DataFrame) -> DataFrame:
     return with_arrow_columns(df, "signature", {"keys": T.ArrayType(T.LongType())}, keys).select("id", F.explode("keys").alias("key"))
 
 
+def _differing(a: str, b: str, sketch: str, words: int) -> Column:
+    """Sketch bits in which two aliased rows differ."""
+    return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{sketch}_{k}").bitwiseXOR(F.col(f"{b}.{sketch}_{k}"))) for k in range(words)))
+
+
 def _close(a: str, b: str) -> Column:
     """Whether the sketches and sizes of two aliased rows allow a link."""
-    bits = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.sketch_{k}").bitwiseXOR(F.col(f"{b}.sketch_{k}"))) for k in range(SKETCH_WORDS)))
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (bits <= SKETCH_CUT) & (100 * small >= 85 * large)
+    return (_differing(a, b, "sketch", SKETCH_WORDS) <= SKETCH_CUT) & (100 * small >= 85 * large)
 
 
 def _shingle_sets(df: DataFrame) -> DataFrame:
-    """`id` and `shingles`: the sorted distinct hashes of a text as bytes."""
+    """`id`, `shingles` (the sorted distinct hashes of a text as bytes) and a fine sketch of them."""
+    columns = {"shingles": T.BinaryType()} | {f"fine_{k}": T.LongType() for k in range(FINE_WORDS)}
 
     def gather(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        sets = []
+        sets, bits = [], []
         for _, data, offsets in text_slices(part.column("text")):
             hashes, ends = shingle_hashes(data, offsets)
             sets += (np.unique(hashes[start:end]).tobytes() for start, end in zip(ends[:-1], ends[1:], strict=True))
-        return {"shingles": pa.array(sets, pa.binary())}
+            bits.append(_bits(mix(_fine_hasher(hashes, ends).astype(np.uint64) + np.uint64(1))))
+        words = np.concatenate(bits)
+        return {"shingles": pa.array(sets, pa.binary())} | {f"fine_{k}": _signed(words[:, k]) for k in range(FINE_WORDS)}
 
-    return with_arrow_columns(df, "text", {"shingles": T.BinaryType()}, gather).select("id", "shingles")
+    return with_arrow_columns(df, "text", columns, gather).drop("text")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,15 +150,16 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     tries = tries.groupBy("id").agg(F.min("hub").alias("hub"))
 
     wanted = written(shared.select("id").distinct(), "compared-ids")
-    sets = written(_shingle_sets(documents.join(wanted, "id", "left_semi")), "shingle-sets")
+    gathered = written(_shingle_sets(documents.join(wanted, "id", "left_semi")), "shingle-sets")
+    sets = gathered.select("id", "shingles")
     links = written(_confirmed(tries, sets), "near-links")
     groups = connected_components(links, "id", "hub")
 
     labelled = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).select("key", "id", "group")
     mixed = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    loose = written(labelled.join(mixed, "key").join(sketches, "id"), "loose-groups")
+    loose = written(labelled.join(mixed, "key").join(sketches, "id").join(gathered.drop("shingles"), "id"), "loose-groups")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") > F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
-    pairs = loose.alias("a").join(loose.alias("b"), apart & _close("a", "b")).select("a.id", F.col("b.id").alias("hub")).distinct()
+    pairs = loose.alias("a").join(loose.alias("b"), apart & _close("a", "b") & (_differing("a", "b", "fine", FINE_WORDS) <= FINE_CUT)).select("a.id", F.col("b.id").alias("hub")).distinct()
     more = written(_confirmed(pairs, sets), "near-links")
     groups = connected_components(links.union(more), "id", "hub")
 
