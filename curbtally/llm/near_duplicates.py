@@ -76,7 +76,11 @@ def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _with_keys(df: DataFrame) -> DataFrame:
-    """One row per document and lookup key: each chunk with one value left out."""
+    """One row per document and lookup key: each chunk with one value left out.
+
+    `spare` is the value left out, or -1 for the first of a chunk. Documents that agree in a whole chunk
+    meet under all of its keys; asking for different spares, or the first key, leaves one of them.
+    """
 
     def keys(part: pa.RecordBatch) -> dict[str, pa.Array]:
         values = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16).reshape(-1, CHUNKS, CHUNK_VALUES).astype(np.uint64)
@@ -85,9 +89,14 @@ def _with_keys(df: DataFrame) -> DataFrame:
         left_out = mix(terms.sum(axis=2, keepdims=True) - terms + factors)
         flat = left_out.reshape(len(values), -1)
         ends = np.arange(0, flat.size + 1, flat.shape[1], dtype=np.int32)
-        return {"keys": pa.ListArray.from_arrays(pa.array(ends), _signed(flat.ravel()))}
+        spares = values.astype(np.int32)
+        spares[:, :, 0] = -1
+        lists = {"keys": _signed(flat.ravel()), "spares": pa.array(spares.ravel())}
+        return {name: pa.ListArray.from_arrays(pa.array(ends), items) for name, items in lists.items()}
 
-    return with_arrow_columns(df, "signature", {"keys": T.ArrayType(T.LongType())}, keys).select("id", F.explode("keys").alias("key"))
+    columns = {"keys": T.ArrayType(T.LongType()), "spares": T.ArrayType(T.IntegerType())}
+    pairs = F.explode(F.arrays_zip("keys", "spares")).alias("at")
+    return with_arrow_columns(df, "signature", columns, keys).select("id", pairs).select("id", F.col("at.keys").alias("key"), F.col("at.spares").alias("spare"))
 
 
 def _differing(a: str, b: str, sketch: str, words: int) -> Column:
@@ -155,10 +164,11 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     links = written(_confirmed(tries, sets), "near-links")
     groups = connected_components(links, "id", "hub")
 
-    labelled = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).select("key", "id", "group")
+    labelled = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).select("key", "spare", "id", "group")
     mixed = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     loose = written(labelled.join(mixed, "key").join(sketches, "id").join(gathered.drop("shingles"), "id"), "loose-groups")
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") > F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
+    apart &= (F.col("a.spare") != F.col("b.spare")) | (F.col("a.spare") < 0)
     pairs = loose.alias("a").join(loose.alias("b"), apart & _close("a", "b") & (_differing("a", "b", "fine", FINE_WORDS) <= FINE_CUT)).select("a.id", F.col("b.id").alias("hub")).distinct()
     more = written(_confirmed(pairs, sets), "near-links")
     groups = connected_components(links.union(more), "id", "hub")
