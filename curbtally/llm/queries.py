@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
+from curbtally.llm.fingerprints import edit_sensitivity
 from curbtally.llm.frames import read_documents
 from curbtally.llm.mixing import mix_sources
 from curbtally.llm.near_duplicates import near_duplicate_groups
@@ -57,3 +58,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     return near_duplicate_groups(read_documents(spark, folder))
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document before and after a third of it is replaced, and how alike they are."""
+    return edit_sensitivity(read_documents(spark, folder))
