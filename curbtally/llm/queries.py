@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
 from curbtally.llm.fingerprints import edit_sensitivity
 from curbtally.llm.frames import read_documents
+from curbtally.llm.language_id import fit_languages, with_languages
 from curbtally.llm.mixing import mix_sources
 from curbtally.llm.near_duplicates import near_duplicate_groups
 from curbtally.llm.quality_rules import judge_quality
@@ -63,3 +64,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document before and after a third of it is replaced, and how alike they are."""
     return edit_sensitivity(read_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; `held_out` marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_documents(spark, folder).withColumn("held_out", held_out)
+    model = fit_languages(documents.where(~F.col("held_out")))
+    return with_languages(documents.select("doc_id", "held_out", "text"), model).drop("text", "lang_spans")
