@@ -14,6 +14,7 @@ from curbtally.llm.language_id import fit_languages, with_languages
 from curbtally.llm.mixing import mix_sources
 from curbtally.llm.near_duplicates import near_duplicate_groups
 from curbtally.llm.quality_rules import judge_quality
+from curbtally.llm.repeated_passages import without_repeats
 from curbtally.llm.secret_scan import dismissal_limit, with_secrets
 from curbtally.llm.spans import as_text
 
@@ -72,3 +73,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_documents(spark, folder).withColumn("held_out", held_out)
     model = fit_languages(documents.where(~F.col("held_out")))
     return with_languages(documents.select("doc_id", "held_out", "text"), model).drop("text", "lang_spans")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur twice in the corpus."""
+    kept = without_repeats(read_documents(spark, folder))
+    return kept.withColumn("kept_sha256", F.sha2("kept_bytes", 256)).drop("kept_bytes")
