@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
 from curbtally.llm.fingerprints import edit_sensitivity
-from curbtally.llm.frames import read_documents
+from curbtally.llm.frames import read_documents, written
 from curbtally.llm.language_id import fit_languages, with_languages
 from curbtally.llm.mixing import mix_sources
 from curbtally.llm.near_duplicates import near_duplicate_groups
+from curbtally.llm.personal_data import personal_data
 from curbtally.llm.quality_rules import judge_quality
 from curbtally.llm.repeated_passages import without_repeats
 from curbtally.llm.secret_scan import dismissal_limit, with_secrets
 from curbtally.llm.spans import as_text
+from curbtally.llm.token_rollups import commit_batch, current_totals, signed
+from curbtally.session import fresh_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -79,3 +82,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that occur twice in the corpus."""
     kept = without_repeats(read_documents(spark, folder))
     return kept.withColumn("kept_sha256", F.sha2("kept_bytes", 256)).drop("kept_bytes")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, their digest, and all spans with disclosing terms."""
+    found = personal_data(read_documents(spark, folder))
+    count = lambda kind: F.size(F.filter("entities", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(as_text(F.col("entities")), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+
+
+def token_totals(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Documents and tokens per source, language and tokenizer, after documents labelled toxic were taken down.
+
+    All documents enter in one batch; the takedown is a second batch of deletions.
+    """
+    path = rank_file or default_rank_file()
+    documents = read_documents(spark, folder).select("doc_id", "source", "lang", "text")
+    tokenizer = F.lit(os.path.basename(path).split(".")[0])
+    encoded = encode_texts(documents, SharedBpe(spark, path))
+    counts = written(encoded.select("doc_id", "source", "lang", tokenizer.alias("tokenizer"), F.size("token_ids").cast("long").alias("n_tokens")), "token-counts")
+    toxic = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where("toxic = 1").select("doc_id")
+    state = fresh_path(spark, "token-rollup")
+    commit_batch(spark, state, "documents", signed(counts, 1))
+    commit_batch(spark, state, "takedown", signed(counts.join(toxic, "doc_id", "left_semi"), -1))
+    return current_totals(spark, state)
