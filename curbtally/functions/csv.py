@@ -26,10 +26,15 @@ _QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def raw_csv_fields(line) -> Column:
-    """Raw field texts of a line, quotes still in place."""
+    """Raw field texts of a line, quotes still in place.
+
+    Most lines hold no quote, and a plain split at commas is enough for them.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return (
+        F.when(line == F.lit(""), F.array().cast("array<string>"))
+        .when(~line.contains('"'), F.split(line, ",", -1))
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1))
     )
 
 

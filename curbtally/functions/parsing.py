@@ -9,11 +9,11 @@ from curbtally.schemas import COUNTY_ALIASES
 
 # A month/day/year date: one or two digits each for month and day, four for
 # the year, and nothing else around them.
-_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # One or more ASCII digits, optionally after a single plus sign.
-_UNSIGNED_NUMBER = r"^\+?[0-9]+$"
+_UNSIGNED_NUMBER = r"^\+?[0-9]+\z"
 # One or more ASCII digits and nothing else.
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -57,11 +57,11 @@ def _to_bigint(text: Column, shape: str) -> Column:
 def house_number(c) -> Column:
     """House number with its parts concatenated: blank or NULL is 0.
 
-    White space and hyphens are removed; what remains must be ASCII digits,
+    White space of any kind and hyphens are removed; what remains must be ASCII digits,
     optionally after one '+', and fit 64 bits, else the result is NULL.
     """
     c = _col(c)
-    joined = F.regexp_replace(c, r"[\s\-]", "")
+    joined = F.regexp_replace(c, r"(?U)[\s\-]", "")
     return (
         F.when(c.isNull() | (c == F.lit("")), F.lit(0).cast("bigint"))
         .otherwise(_to_bigint(joined, _UNSIGNED_NUMBER))
@@ -75,7 +75,7 @@ def house_number_strict(c) -> Column:
     """
     c = _col(c)
     joined = F.regexp_replace(c, "-", "")
-    return F.when(c.rlike(r"^[0-9\-]*[0-9][0-9\-]*$"), _to_bigint(joined, _DIGITS))
+    return F.when(c.rlike(r"^[0-9\-]*[0-9][0-9\-]*\z"), _to_bigint(joined, _DIGITS))
 
 
 def range_bound(c) -> Column:

@@ -2,8 +2,8 @@
 
 State lives in a folder: each run writes one table holding the names of the
 files it took and its counts per (physical_id, year). The table is written
-by a single Spark job, so it appears whole or not at all; a run counts only
-once its ``_SUCCESS`` marker exists. A run stopped midway leaves nothing that
+by a single Spark job, and a run counts only once its ``_COMMITTED`` marker
+exists, which is created after that job has ended. A run stopped midway leaves nothing that
 is read, and the next run takes its files again. The report is rewritten
 from the sum of all committed runs.
 
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbtally.operators.joins import broadcast_if_small
 from curbtally.operators.segments import clean_segments
 from curbtally.operators.trends import complete_report, per_segment_counts, segment_year_rows
 from curbtally.operators.violations import clean_violations
@@ -37,6 +36,15 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def commit_run(spark: SparkSession, path: str) -> None:
+    """Mark a written run as complete. Readers of the table skip the marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
 def committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
     """Paths of the run tables whose write job completed."""
     jvm = spark.sparkContext._jvm
@@ -48,7 +56,7 @@ def committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
     done = []
     for status in fs.listStatus(runs):
         path = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)):
             done.append(path.toString())
     return sorted(done)
 
@@ -92,12 +100,25 @@ def stored_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return counts.groupBy("physical_id", "year").agg(F.sum("n").alias("n"))
 
 
-def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
-                   state_dir: str) -> bool:
-    """Count the files not taken before and store them as one run; False if none."""
-    new = violations.join(broadcast_if_small(processed_files(spark, state_dir)), "src_file", "left_anti")
-    if new.select("src_file").limit(1).count() == 0:
-        return False
+def unprocessed(spark: SparkSession, violations: DataFrame, state_dir: str) -> DataFrame | None:
+    """Records of the files not taken before, or None if there are none.
+
+    Finding them reads only the file names. The range of new names is then
+    pushed down to the scan, so files outside it are skipped.
+    """
+    names = violations.select("src_file").distinct().join(processed_files(spark, state_dir), "src_file", "left_anti")
+    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
+    if low is None:
+        return None
+    return violations.where(F.col("src_file").between(low, high)).join(names, "src_file", "left_semi")
+
+
+def stage_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
+                    state_dir: str) -> str | None:
+    """Write the counts of new files as a run that isn't committed yet: its path, or None."""
+    new = unprocessed(spark, violations, state_dir)
+    if new is None:
+        return None
     segs = clean_segments(segments)
     delta = segment_year_rows(clean_violations(new, keep=()), segs)
     files = new.select("src_file").distinct()
@@ -106,7 +127,18 @@ def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFra
     ]).unionByName(delta.select(
         F.lit("count").alias("kind"), F.lit(None).cast("string").alias("src_file"), "physical_id", "year", "n"
     ))
-    run.write.mode("errorifexists").parquet(_new_run_path(spark, state_dir))
+    path = _new_run_path(spark, state_dir)
+    run.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
+                   state_dir: str) -> bool:
+    """Count the files not taken before and store them as one run; False if none."""
+    path = stage_new_files(spark, segments, violations, state_dir)
+    if path is None:
+        return False
+    commit_run(spark, path)
     return True
 
 
@@ -121,9 +153,9 @@ def compact(spark: SparkSession, state_dir: str) -> bool:
     counts = stored_counts(spark, state_dir).select(
         F.lit("count").alias("kind"), F.lit(None).cast("string").alias("src_file"), "physical_id", "year", "n"
     )
-    files.unionByName(counts).write.mode("errorifexists").parquet(
-        _new_run_path(spark, state_dir, SNAPSHOT_SUFFIX)
-    )
+    path = _new_run_path(spark, state_dir, SNAPSHOT_SUFFIX)
+    files.unionByName(counts).write.mode("errorifexists").parquet(path)
+    commit_run(spark, path)
     return True
 
 

@@ -220,6 +220,15 @@ def violation_trend_report_v1(spark: SparkSession, folder: str) -> DataFrame:
     return report.write_and_read_back(spark, rows, path, mode="overwrite", single_file=True)
 
 
+def violation_trend_report_v1_csv(spark: SparkSession, folder: str) -> DataFrame:
+    rows = report.report_v1_from_csv_lines(
+        read_line_table(spark, folder, "centerline_csv_lines"),
+        read_line_table(spark, folder, "violation_csv_lines"),
+    )
+    path = fresh_path(spark, "violation_trend_report_v1_csv")
+    return report.write_and_read_back(spark, rows, path, mode="overwrite", single_file=True)
+
+
 def violation_trend_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     rows = report.report_from_csv_lines(
         read_line_table(spark, folder, "centerline_csv_lines"),

@@ -1,6 +1,6 @@
 """The segment report: yearly violation counts per street segment and their trend.
 
-One lazy plan from raw tables to report rows:
+From raw tables to report rows:
 
     segments   -> numeric ids -> first row per id -> bounds, borough, keys
                -> disjoint house-number intervals with their winning id (broadcast)
@@ -9,19 +9,20 @@ One lazy plan from raw tables to report rows:
                -> sorted by id -> headerless CSV
 
 The violation rows are never shuffled: the lookup is map-side, and the
-first shuffle carries per-task partial counts keyed by segment id.
+first shuffle carries per-task partial counts keyed by segment id. Building
+the plan already runs the small jobs that resolve the intervals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.matching import lookup_segment, raw_row_segments, segment_ranges
 from curbtally.operators.segments import clean_segments, distinct_segment_ids
 from curbtally.operators.trends import complete_report, counted_violations, segment_counts
 from curbtally.operators.violations import clean_violations
-from curbtally.sources.csv_lines import segment_rows_from_lines, violation_rows_from_lines
+from curbtally.sources.csv_lines import named_segment_rows, segment_rows_from_lines, violation_rows_from_lines
 from curbtally.sources.sinks import read_report_csv, write_report_csv
 
 FILE_ORDER = ("src_file", "line_no")
@@ -66,6 +67,19 @@ def violation_trend_report_v1(segments: DataFrame, violations: DataFrame) -> Dat
     return complete_report(distinct_segment_ids(segments), segment_counts(counted))
 
 
+def report_v1_from_csv_lines(segment_lines: DataFrame, violation_lines: DataFrame,
+                             violation_header: str | None = None) -> DataFrame:
+    """The oldest rule from raw text; segment fields are named by each file's header."""
+    segments = named_segment_rows(segment_lines)
+    # One number for the order by file and then line; there is one row per file.
+    files = segments.select("src_file").distinct().select(
+        F.col("src_file").alias("ranked_file"), F.row_number().over(Window.orderBy("src_file")).alias("file_rank")
+    )
+    place = F.shiftleft(F.col("file_rank").cast("long"), 40) + F.col("line_no")
+    ordered = segments.join(files, F.col("src_file").eqNullSafe(F.col("ranked_file"))).withColumn("src_line", place)
+    return violation_trend_report_v1(ordered, violation_rows_from_lines(violation_lines, violation_header))
+
+
 def write_and_read_back(spark: SparkSession, report: DataFrame, output_path: str,
                         mode: str = "overwrite", single_file: bool = False) -> DataFrame:
     """Write the report as headerless CSV and return the folder read back."""

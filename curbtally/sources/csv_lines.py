@@ -93,26 +93,30 @@ def ingest_violation_csv(lines: DataFrame) -> DataFrame:
     return violation_rows_from_lines(lines)
 
 
-def scan_csv_named(lines: DataFrame, src_file: str | None = None) -> DataFrame:
-    """One segment file read with fields named by its first line.
+def named_segment_rows(lines: DataFrame) -> DataFrame:
+    """Segment files read with each file's fields named by its own first line.
 
     Every later non-empty line becomes a row, a repeated header line too.
-    Fields missing on a short line are NULL. Columns are ``line_no`` and the
-    used fields under lower-case names.
+    Fields missing on a short line are NULL. Columns are ``src_file``,
+    ``line_no`` and the used fields under lower-case names.
     """
-    if src_file is None:
-        first = lines.agg(F.min("src_file").alias("f")).first()
-        src_file = None if first is None else first["f"]
-    one_file = lines.where(F.col("src_file") == F.lit(src_file))
-    names_row = (
-        one_file.where(F.col("line_no") == 1).select(csv_fields("line").alias("names")).first()
+    names = lines.where(F.col("line_no") == 1).select(
+        F.col("src_file").alias("named_file"), csv_fields("line").alias("names")
+    )
+    raw = split_once(lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))), "src_file", "line_no")
+    named = raw.join(names, F.col("src_file").eqNullSafe(F.col("named_file")), "left")
+    position = lambda wanted: (F.array_position("names", wanted) - 1).cast("int")
+    return named.select(
+        "src_file", "line_no",
+        *[F.when(position(wanted) >= 0, csv_field(F.col("raw"), position(wanted))).alias(wanted.lower())
+          for wanted in SEGMENT_HEADER_NAMES],
     )
-    names = [] if names_row is None else list(names_row["names"])
-    raw = split_once(one_file.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))), "line_no")
-    columns = []
-    for wanted in SEGMENT_HEADER_NAMES:
-        if wanted in names:
-            columns.append(csv_field(F.col("raw"), names.index(wanted)).alias(wanted.lower()))
-        else:
-            columns.append(F.lit(None).cast("string").alias(wanted.lower()))
-    return raw.select("line_no", *columns)
+
+
+def scan_csv_named(lines: DataFrame, src_file: str | None = None) -> DataFrame:
+    """Rows of all segment files, or of one, with fields named by the headers.
+
+    As ``named_segment_rows``, without the file's name.
+    """
+    chosen = lines if src_file is None else lines.where(F.col("src_file") == F.lit(src_file))
+    return named_segment_rows(chosen).drop("src_file")

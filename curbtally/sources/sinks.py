@@ -15,9 +15,10 @@ def write_report_csv(report: DataFrame, path: str, mode: str = "overwrite",
     the path exists and leaves it untouched. ``single_file`` writes one part
     file; the report has one row per segment, so it stays small.
     """
-    ordered = report.orderBy("physical_id")
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = report.repartition(1).sortWithinPartitions("physical_id")
+    else:
+        ordered = report.orderBy("physical_id")
     ordered.write.mode(mode).option("header", False).csv(path)
 
 

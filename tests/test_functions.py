@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbtally.functions import (
     borough_code,
+    borough_int,
     csv_fields,
     house_number,
     house_number_strict,
@@ -61,6 +62,14 @@ def test_range_bound(spark):
     assert apply(spark, range_bound, values) == [21501, 2151, 21500, 198, 1100, 125, 317, 0, None, 1, 0]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r", "\u2028", "\u00a0", "\u2003"])
+def test_trailing_breaks_and_unicode_spaces(spark, end):
+    assert apply(spark, house_number, [f"70{end}23", f"187{end}"]) == [7023, 187]
+    for parse in (house_number_strict, range_bound, numeric_id, borough_int):
+        assert apply(spark, parse, [f"12{end}"]) == [None]
+    assert apply(spark, issue_year, [f"1/5/2015{end}"]) == [None]
+
+
 def test_numeric_id_and_street_key(spark):
     assert apply(spark, numeric_id, ["007", "7", " 7", "7a", "PHYSICALID", "", "-7"]) == [
         7, 7, None, None, None, None, None]

@@ -35,13 +35,8 @@ def test_interrupted_run_is_not_counted(spark, data_root, scratch_dir):
     folder = str(data_root / "sf0.001")
     segments, violations = read_segments(spark, folder), read_violations(spark, folder)
     state, report_path = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "report")
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        # Data files land, but the run never commits.
-        assert incremental.take_new_files(spark, segments, violations, state)
-    finally:
-        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    # Data files land, but the run never commits.
+    assert incremental.stage_new_files(spark, segments, violations, state)
     assert incremental.committed_runs(spark, state) == []
     out = incremental.incremental_trend_report(spark, segments, violations, state, report_path)
     assert as_dict(out) == as_dict(violation_trend_report(segments, violations))
@@ -62,3 +57,16 @@ def test_compaction_keeps_the_report(spark, data_root, scratch_dir):
         assert len(incremental.live_runs(spark, state)) <= 3
     assert any(p.endswith(incremental.SNAPSHOT_SUFFIX) for p in incremental.committed_runs(spark, state))
     assert sorted(r[0] for r in incremental.processed_files(spark, state).collect()) == files
+
+
+def test_runs_count_without_success_markers(spark, data_root, scratch_dir):
+    folder = str(data_root / "sf0.001")
+    segments, violations = read_segments(spark, folder), read_violations(spark, folder)
+    state, report_path = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "report")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        out = incremental.incremental_trend_report(spark, segments, violations, state, report_path)
+        assert as_dict(out) == as_dict(violation_trend_report(segments, violations))
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

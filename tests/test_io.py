@@ -135,3 +135,24 @@ def test_write_modes(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         write_report_csv(report, path, mode="error")
     assert [r["physical_id"] for r in read_report_csv(spark, path).collect()] == [9]
+
+
+def test_named_fields_follow_each_file(spark):
+    lines = lines_df(spark, {
+        "b.csv": ["BOROCODE,PHYSICALID", "3,22", "1"],
+        "a.csv": ["PHYSICALID,X,BOROCODE", "11,,2"],
+    })
+    rows = sorted((r["line_no"], r["physicalid"] or "", r["borocode"]) for r in scan_csv_named(lines).collect())
+    assert rows == [(2, "11", "2"), (2, "22", "3"), (3, "", "1")]
+    assert scan_csv_named(lines, "a.csv").count() == 1
+
+
+def test_single_file_report_is_sorted(spark, scratch_dir):
+    report = spark.range(0, 500, 1, 16).selectExpr(
+        "(id * 7919) % 1000 as physical_id", *[f"0L as count_{y}" for y in range(2015, 2020)], "0.0D as ols_coef")
+    path = os.path.join(scratch_dir, "one")
+    write_report_csv(report, path, single_file=True)
+    parts = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert len(parts) == 1
+    ids = [int(line.split(",")[0]) for line in open(os.path.join(path, parts[0]))]
+    assert len(ids) == 500 and ids == sorted(ids)

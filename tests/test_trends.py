@@ -62,14 +62,12 @@ def test_series_and_order(spark):
 
 
 def test_every_segment_reported_with_zeros(spark):
-    ids = spark.createDataFrame([(101337,), (1124,), (11771,), (12419,)], "physical_id bigint")
-    rows = spark.createDataFrame(
-        [(101337, 2017, 1), (1124, 2015, 1), (1124, 2016, 1), (1124, 2018, 1)]
-        + [(12419, 2015 + i, i + 1) for i in range(5)],
-        "physical_id bigint, year int, n bigint")
+    # Made-up segments: one without violations, one with a single year, one that falls and one known nowhere else.
+    ids = spark.createDataFrame([(5,), (6,), (7,)], "physical_id bigint")
+    rows = spark.createDataFrame([(6, 2019, 8), (7, 2015, 9), (7, 2017, 5), (7, 2019, 1), (99, 2016, 3)],
+                                 "physical_id bigint, year int, n bigint")
     got = {r["physical_id"]: tuple(r[1:]) for r in complete_report(ids, per_segment_counts(rows)).collect()}
-    assert got == {101337: (0, 0, 1, 0, 0, 0.0), 1124: (1, 1, 0, 1, 0, 0.0),
-                   11771: (0, 0, 0, 0, 0, 0.0), 12419: (1, 2, 3, 4, 5, 1.0)}
+    assert got == {5: (0, 0, 0, 0, 0, 0.0), 6: (0, 0, 0, 0, 8, 0.0), 7: (9, 0, 5, 0, 1, -2.0)}
 
 
 def test_join_all_segments_keeps_only_known_ids(spark):
