@@ -175,6 +175,6 @@ def decode_ids(df: DataFrame, bpe: SharedBpe, ids: str = "token_ids", decoded: s
 
     def decode(part: pa.RecordBatch) -> dict[str, pa.Array]:
         encoder = bpe.get()
-        return {decoded: pa.array([encoder.decode(row.as_py() or []) for row in part.column(ids)], pa.binary())}
+        return {decoded: pa.array([encoder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in part.column(ids)], pa.binary())}
 
     return with_arrow_columns(df, ids, {decoded: T.BinaryType()}, decode)
