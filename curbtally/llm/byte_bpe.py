@@ -31,15 +31,17 @@ from curbtally.llm.frames import with_arrow_columns
 # White space of the Unicode standard.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Encoded pre-tokens that a worker remembers, and the longest one it does.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
 
 
 @cache
 def split_pattern() -> re.Pattern[str]:
     """Contractions, words, numbers, other signs (each with one space before it) and white space."""
     letters, numbers = _class_of("L"), _class_of("N")
+    # Most words are Latin and end before anything else; a short list of ranges is quicker to test.
+    latin = " ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\\x00-ɏ])"
     return re.compile(
-        f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACES}{letters}{numbers}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+        f"'(?:[stmd]|re|ve|ll)|{latin}| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACES}{letters}{numbers}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
     )
 
 
@@ -72,18 +74,22 @@ class ByteBpe:
             return (whole,)
         size = len(piece)
         rank_of = ranks.get
-        ends = list(range(1, size + 1))  # of the token that starts at each position; 0 once it is merged away
+        ends = list(range(1, size + 1))  # of the token that starts at each position
         before = list(range(-1, size))  # start of the token on the left
+        pairs = [rank_of(piece[at : at + 2], -1) for at in range(size - 1)]  # rank of the pair that starts there, or -1
+        pairs.append(-1)
         buckets: dict[int, list[int]] = {}  # positions of waiting pairs by rank
         blocks: dict[int, int] = {}  # bitmap of the ranks in use, in blocks of 256
         used = 0  # bitmap of the blocks in use
-        waiting = [(rank_of(piece[at : at + 2]), at) for at in range(size - 1)]
+        waiting = range(size - 1)
         while True:
-            for rank, at in waiting:
-                if rank is None:
+            for at in waiting:
+                rank = pairs[at]
+                if rank < 0:
                     continue
-                if rank in buckets:
-                    heappush(buckets[rank], at)
+                bucket = buckets.get(rank)
+                if bucket:
+                    heappush(bucket, at)
                 else:
                     buckets[rank] = [at]
                     block = rank >> 8
@@ -95,24 +101,30 @@ class ByteBpe:
             bits = blocks[block]
             rank = block << 8 | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
+            if len(bucket) > 1:
+                at = heappop(bucket)
+            else:
+                at = bucket.pop()
                 blocks[block] = bits = bits & (bits - 1)
                 if not bits:
                     used &= used - 1
-            waiting = ()
-            middle = ends[at]
-            if not middle or middle == size or rank_of(piece[at : ends[middle]]) != rank:
+            if pairs[at] != rank:
+                waiting = ()
                 continue  # one of the two has merged with another token since
+            middle = ends[at]
             end = ends[at] = ends[middle]
-            ends[middle] = 0
+            pairs[middle] = -1
             left = before[at]
             if end < size:
                 before[end] = at
-                waiting = ((rank_of(piece[at : ends[end]]), at),)
+                pairs[at] = rank_of(piece[at : ends[end]], -1)
+            else:
+                pairs[at] = -1
             if left >= 0:
-                waiting += ((rank_of(piece[left:end]), left),)
+                pairs[left] = rank_of(piece[left:end], -1)
+                waiting = (left, at)
+            else:
+                waiting = (at,)
         ids, at = [], 0
         while at < size:
             ids.append(ranks[piece[at : ends[at]]])
