@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,9 +139,10 @@ def repeated_starts(documents: DataFrame, length: int) -> DataFrame:
     again = strings.where("n > 1").select("block", "whole")
     full = shared.where("not mixed").select("id", "first", "last").union(shared.join(again, ["block", "whole"], "left_semi").select("id", "first", "last"))
 
-    starts = written(_single_starts(documents, strings, length), "section-starts")
-    twice = starts.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    return full.union(starts.join(twice, "code", "left_semi").select("id", F.col("start").alias("first"), F.col("start").alias("last")))
+    # One shuffle: a window sorts and, where a string has very many edges, spills its rows.
+    alike = Window.partitionBy("code")
+    starts = _single_starts(documents, strings, length).withColumn("n", F.count("*").over(alike)).where("n > 1")
+    return full.union(starts.select("id", F.col("start").alias("first"), F.col("start").alias("last")))
 
 
 def without_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
