@@ -26,7 +26,7 @@ from curbtally.llm.frames import BREAKS, free_name, word_count, written
 
 WEIGHTS = (1, 2, 3)
 #: Rows that one range of keys holds on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = 3) -> DataFrame:
