@@ -5,7 +5,8 @@ tokens with the lowest merge rank joins first, the leftmost one on ties. Candida
 bucket of linked-list positions per rank, and a two-level bitmap over the ranks finds the first
 bucket in use by find-first-set. A merge leaves old entries behind; they are skipped when their turn
 comes. Finding the next pair therefore costs the same however long the pre-token is, so a text that
-is one unbroken run of letters takes time near its length, not its square.
+is one unbroken run of letters takes time near its length, not its square. Many short pre-tokens share
+one queue: taking the lowest rank of all takes the lowest of each, so every one merges in its own order.
 
 Null and empty texts have no tokens. Repeated rows are encoded alike, and extra columns pass through.
 """
@@ -18,6 +19,7 @@ import sys
 import unicodedata
 from functools import cache
 from heapq import heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +34,11 @@ from curbtally.llm.frames import with_arrow_columns
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Encoded pre-tokens that a worker remembers, and the longest one it does.
 REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
+#: Bytes of new pre-tokens that share one merge queue; a single longer one is merged alone.
+MERGED_BYTES = 1 << 18
+#: Bits that hold any rank, and a token that no rank table has.
+RANK_BITS = 20
+GAP = (1 << RANK_BITS) - 1
 
 
 @cache
@@ -65,84 +72,111 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.remembered: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Token ids of one pre-token."""
-        ranks = self.ranks
-        whole = ranks.get(piece)
-        if whole is not None:
-            return (whole,)
-        size = len(piece)
-        rank_of = ranks.get
-        ends = list(range(1, size + 1))  # of the token that starts at each position
-        before = list(range(-1, size))  # start of the token on the left
-        pairs = [rank_of(piece[at : at + 2], -1) for at in range(size - 1)]  # rank of the pair that starts there, or -1
-        pairs.append(-1)
-        buckets: dict[int, list[int]] = {}  # positions of waiting pairs by rank
-        blocks: dict[int, int] = {}  # bitmap of the ranks in use, in blocks of 256
-        used = 0  # bitmap of the blocks in use
-        waiting = range(size - 1)
-        while True:
-            for at in waiting:
-                rank = pairs[at]
-                if rank < 0:
-                    continue
-                bucket = buckets.get(rank)
-                if bucket:
-                    heappush(bucket, at)
-                else:
-                    buckets[rank] = [at]
-                    block = rank >> 8
-                    blocks[block] = blocks.get(block, 0) | 1 << (rank & 255)
-                    used |= 1 << block
-            if not used:
-                break
+        #: Rank of the token that two neighbouring tokens join to, by `left << RANK_BITS | right`.
+        self.joins = {
+            ranks[token[:cut]] << RANK_BITS | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.byte_ranks = np.array([*(ranks[bytes([value])] for value in range(256)), GAP])
+        firsts = self.byte_ranks[:, None] << RANK_BITS | self.byte_ranks
+        self.byte_joins = np.array([self.joins.get(key, -1) for key in firsts.ravel().tolist()]).reshape(firsts.shape)
+
+    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of each pre-token. All share one queue; gaps between them join with nothing."""
+        sizes = np.array([len(piece) + 1 for piece in pieces])
+        ends = np.cumsum(sizes)
+        signs = np.full(ends[-1] + 1, 256)  # with a gap on both sides of every piece
+        signs[np.delete(np.arange(len(signs)), [0, *ends])] = np.frombuffer(b"".join(pieces), np.uint8)
+        ranks = self.byte_joins[signs[:-1], signs[1:]]
+        tokens, pairs = self.byte_ranks[signs].tolist(), [*ranks.tolist(), -1]  # of the token that starts at a position, and of its pair with the next
+        after, before = list(range(1, len(signs) + 1)), list(range(-1, len(signs) - 1))
+
+        waiting = np.argsort(ranks, kind="stable")
+        waiting = waiting[np.searchsorted(ranks[waiting], 0) :]
+        found, starts = np.unique(ranks[waiting], return_index=True)
+        # Positions of waiting pairs by rank, a bitmap of the ranks in use in blocks of 256, and one of the blocks in use.
+        buckets = {rank: part.tolist() for rank, part in zip(found.tolist(), np.split(waiting, starts[1:]), strict=True)} if len(found) else {}
+        blocks: dict[int, int] = {}
+        used = 0
+        for rank in buckets:
+            blocks[rank >> 8] = blocks.get(rank >> 8, 0) | 1 << (rank & 255)
+            used |= 1 << (rank >> 8)
+
+        rank_of = self.joins.get
+        while used:
             block = (used & -used).bit_length() - 1
             bits = blocks[block]
             rank = block << 8 | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) > 1:
+            bucket, lowest = buckets[rank], rank
+            while bucket and lowest == rank:
                 at = heappop(bucket)
-            else:
-                at = bucket.pop()
-                blocks[block] = bits = bits & (bits - 1)
-                if not bits:
-                    used &= used - 1
-            if pairs[at] != rank:
-                waiting = ()
-                continue  # one of the two has merged with another token since
-            middle = ends[at]
-            end = ends[at] = ends[middle]
-            pairs[middle] = -1
-            left = before[at]
-            if end < size:
+                if pairs[at] != rank:
+                    continue  # one of the two has merged with another token since
+                middle, left = after[at], before[at]
+                end = after[at] = after[middle]
                 before[end] = at
-                pairs[at] = rank_of(piece[at : ends[end]], -1)
-            else:
-                pairs[at] = -1
-            if left >= 0:
-                pairs[left] = rank_of(piece[left:end], -1)
-                waiting = (left, at)
-            else:
-                waiting = (at,)
-        ids, at = [], 0
-        while at < size:
-            ids.append(ranks[piece[at : ends[at]]])
-            at = ends[at]
-        return tuple(ids)
-
-    def encode(self, text: str) -> list[int]:
-        remembered, ids = self.remembered, []
-        for piece in split_pattern().findall(text):
-            found = remembered.get(piece)
-            if found is None:
-                found = self.merge(piece.encode())
-                if len(piece) <= REMEMBERED_CHARS:
-                    if len(remembered) >= REMEMBERED:
-                        remembered.clear()
-                    remembered[piece] = found
-            ids += found
-        return ids
+                tokens[at], pairs[middle] = rank, -1
+                pairs[left] = rank_of(tokens[left] << RANK_BITS | rank, -1)
+                pairs[at] = rank_of(rank << RANK_BITS | tokens[end], -1)
+                for place in (left, at):
+                    new = pairs[place]
+                    if new < 0:
+                        continue
+                    lowest = min(lowest, new)
+                    others = buckets.get(new)
+                    if others:
+                        heappush(others, place)
+                    else:
+                        buckets[new] = [place]
+                        blocks[new >> 8] = blocks.get(new >> 8, 0) | 1 << (new & 255)
+                        used |= 1 << (new >> 8)
+            if not bucket:
+                blocks[block] &= ~(1 << (rank & 255))
+                if not blocks[block]:
+                    used &= ~(1 << block)
+
+        made = []
+        for end, size in zip(ends.tolist(), sizes.tolist(), strict=True):
+            ids, at = [], end - size + 1
+            while at < end:
+                ids.append(tokens[at])
+                at = after[at]
+            made.append(tuple(ids))
+        return made
+
+    def _remember(self, pieces: set[str]) -> None:
+        """Add the ids of new pre-tokens, merging about `MERGED_BYTES` at a time."""
+        names, waiting, size = [], [], 0
+        for piece in pieces:
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            if whole is not None:
+                self.remembered[piece] = (whole,)
+                continue
+            if size and size + len(data) > MERGED_BYTES:
+                self.remembered.update(zip(names, self.merge(waiting), strict=True))
+                names, waiting, size = [], [], 0
+            names.append(piece)
+            waiting.append(data)
+            size += len(data)
+        if names:
+            self.remembered.update(zip(names, self.merge(waiting), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of every text."""
+        if len(self.remembered) >= REMEMBERED:
+            self.remembered.clear()
+        split = [split_pattern().findall(text) for text in texts]
+        new = set().union(*split).difference(self.remembered)
+        self._remember(new)
+        ids_of = self.remembered.__getitem__
+        made = [np.fromiter(chain.from_iterable(map(ids_of, pieces)), np.int32) for pieces in split]
+        for piece in new:
+            if len(piece) > REMEMBERED_CHARS:
+                del self.remembered[piece]
+        return made
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -175,7 +209,7 @@ def encode_texts(df: DataFrame, bpe: SharedBpe, text: str = "text", ids: str = "
 
     def encode(part: pa.RecordBatch) -> dict[str, pa.Array]:
         encoder = bpe.get()
-        lists = [np.array(encoder.encode(value) if value else [], np.int32) for value in part.column(text).to_pylist()]
+        lists = encoder.encode([value or "" for value in part.column(text).to_pylist()])
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
         return {ids: pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))}
 

@@ -42,8 +42,8 @@ def test_ids_equal_tiktoken_and_decode_back(spark, rank_file):
 def test_equal_ranks_merge_from_the_left():
     letters = {bytes([code]): code for code in range(256)}
     bpe = ByteBpe(letters | {b"aa": 256, b"ab": 257, b"aab": 258})
-    assert bpe.merge(b"aaa") == (256, 97)
-    assert bpe.merge(b"aaab") == (256, 257)
+    assert bpe.merge([b"aaa"]) == [(256, 97)]
+    assert bpe.merge([b"aaab", b"b", b"aaa"]) == [(256, 257), (98,), (256, 97)]
 
 
 def test_rollup_equals_a_recount(spark, scratch_dir):
