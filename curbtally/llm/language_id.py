@@ -69,7 +69,8 @@ def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang", per_lan
     labelled = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").count().select("lang", (F.lit(float(per_language)) / F.col("count")).alias("share"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.join(sizes, "lang").where(chance < F.col("share")).select("text", "lang")
+    # As small as the model itself, one row per language; texts stay where they are.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chance < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_of(batches, "text"):
