@@ -6,6 +6,9 @@ Commands:
   ``street_centerline`` and ``parking_violations`` in FOLDER.
 * ``report-csv OUTPUT --segments PATHS --violations PATHS``: the same report
   from raw CSV files; PATHS are files, folders or globs, comma-separated.
+* ``report-v1-csv OUTPUT --segments PATHS --violations PATHS``: the oldest
+  report from raw CSV files, with segment fields named by each file's header,
+  as one file.
 * ``incremental OUTPUT --tables FOLDER --state DIR``: take the violation files
   not counted before into the stored counts in DIR and rewrite the report.
 * ``quarantine OUTPUT --tables FOLDER``: write every uncounted violation with
@@ -22,7 +25,7 @@ import argparse
 from curbtally.operators.quality import violation_quarantine
 from curbtally.operators.segments import clean_segments
 from curbtally.plans import incremental
-from curbtally.plans.report import report_from_csv_lines, violation_trend_report
+from curbtally.plans.report import report_from_csv_lines, report_v1_from_csv_lines, violation_trend_report
 from curbtally.session import build_session
 from curbtally.sources.sinks import write_report_csv, write_table
 from curbtally.sources.tables import read_segments, read_violations
@@ -31,7 +34,7 @@ from curbtally.sources.text import first_file_header, scan_text_files, scan_text
 
 def parse_args(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="curbtally")
-    parser.add_argument("command", choices=["report", "report-csv", "incremental", "quarantine"])
+    parser.add_argument("command", choices=["report", "report-csv", "report-v1-csv", "incremental", "quarantine"])
     parser.add_argument("output")
     parser.add_argument("--tables", help="folder of parquet input tables")
     parser.add_argument("--segments", help="segment CSV files, comma-separated")
@@ -54,6 +57,12 @@ def run(spark, args: argparse.Namespace) -> None:
             violation_header=first_file_header(spark, args.violations),
         )
         write_report_csv(report, args.output, mode=mode)
+    elif args.command == "report-v1-csv":
+        report = report_v1_from_csv_lines(
+            scan_text_files(spark, args.segments), scan_text_lines(spark, args.violations),
+            violation_header=first_file_header(spark, args.violations),
+        )
+        write_report_csv(report, args.output, mode=mode, single_file=True)
     elif args.command == "incremental":
         incremental.incremental_trend_report(
             spark, read_segments(spark, args.tables), read_violations(spark, args.tables), args.state, args.output

@@ -109,22 +109,23 @@ def house_numbers(violations: DataFrame, strict: bool = False) -> DataFrame:
 def repeated_violation_rows(violations: DataFrame) -> DataFrame:
     """Summons numbers on more than one row, telling copies from different records.
 
-    Numbers are counted first, on one column; only rows of repeated numbers
-    are then compared in full, so the wide shuffle covers a small share.
+    Numbers are counted first, on one column. Rows are then compared by a
+    digest of all their fields, so no shuffle carries the wide columns.
     """
     repeated = (
-        violations.groupBy("summons_number").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1).select("summons_number")
+        violations.groupBy(F.col("summons_number").alias("repeated_number")).agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
     )
-    rows = violations.join(repeated, "summons_number", "left_semi")
-    # Grouping on every column treats NULL as equal to NULL and '' as its own value.
-    versions = rows.groupBy(*VIOLATION_COLUMNS, "src_file").agg(F.count(F.lit(1)).alias("n"))
-    per_number = versions.groupBy("summons_number").agg(
+    # Null fields are written out, which tells them from empty ones.
+    record = F.to_json(F.struct(*VIOLATION_COLUMNS, "src_file"), {"ignoreNullFields": "false"})
+    digests = violations.select("summons_number", "src_file", F.sha2(record, 256).alias("digest"))
+    rows = digests.join(repeated, F.col("summons_number").eqNullSafe(F.col("repeated_number")))
+    versions = rows.groupBy("summons_number", "src_file", "digest").agg(F.count(F.lit(1)).alias("n"))
+    return versions.groupBy("summons_number").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.countDistinct("src_file").alias("n_files"),
     )
-    return per_number
 
 
 def late_file_records(violations: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from curbtally.operators.segments import clean_segments
 from curbtally.operators.trends import complete_report, per_segment_counts, segment_year_rows
 from curbtally.operators.violations import clean_violations
-from curbtally.sources.sinks import read_report_csv, write_report_csv
+from curbtally.sources.sinks import commit_table, committed_tables, read_report_csv, write_report_csv
 
 RUN_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), False),
@@ -36,29 +36,9 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-COMMIT_MARKER = "_COMMITTED"
-
-
-def commit_run(spark: SparkSession, path: str) -> None:
-    """Mark a written run as complete. Readers of the table skip the marker."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
-
-
 def committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
     """Paths of the run tables whose write job completed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    runs = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/runs")
-    fs = runs.getFileSystem(conf)
-    if not fs.exists(runs):
-        return []
-    done = []
-    for status in fs.listStatus(runs):
-        path = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)):
-            done.append(path.toString())
-    return sorted(done)
+    return committed_tables(spark, f"{state_dir}/runs")
 
 
 SNAPSHOT_SUFFIX = "-snapshot"
@@ -138,7 +118,7 @@ def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFra
     path = stage_new_files(spark, segments, violations, state_dir)
     if path is None:
         return False
-    commit_run(spark, path)
+    commit_table(spark, path)
     return True
 
 
@@ -155,7 +135,7 @@ def compact(spark: SparkSession, state_dir: str) -> bool:
     )
     path = _new_run_path(spark, state_dir, SNAPSHOT_SUFFIX)
     files.unionByName(counts).write.mode("errorifexists").parquet(path)
-    commit_run(spark, path)
+    commit_table(spark, path)
     return True
 
 

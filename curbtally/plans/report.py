@@ -15,13 +15,14 @@ the plan already runs the small jobs that resolve the intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.matching import lookup_segment, raw_row_segments, segment_ranges
 from curbtally.operators.segments import clean_segments, distinct_segment_ids
-from curbtally.operators.trends import complete_report, counted_violations, segment_counts
+from curbtally.operators.trends import complete_report, counted_violations, per_segment_counts, segment_counts
 from curbtally.operators.violations import clean_violations
+from curbtally.session import shared_dir
 from curbtally.sources.csv_lines import named_segment_rows, segment_rows_from_lines, violation_rows_from_lines
 from curbtally.sources.sinks import read_report_csv, write_report_csv
 
@@ -41,6 +42,27 @@ def violation_trend_report(segments: DataFrame, violations: DataFrame,
     return complete_report(segs, segment_counts(counted_violations(clean, segs, ranges)))
 
 
+def reports_before_and_after(segments: DataFrame, violations: DataFrame, earlier: Column,
+                             order_cols=("src_line",)) -> tuple[DataFrame, DataFrame]:
+    """The report over the rows for which ``earlier`` holds, and the one over all rows.
+
+    ``earlier`` may use the column ``src_file``. One pass over the violations
+    counts both; its result has one row per segment and year.
+    """
+    segs = clean_segments(segments, order_cols)
+    counted = counted_violations(clean_violations(violations, keep=("src_file",)), segs)
+    counts = counted.groupBy("physical_id", "year").agg(
+        F.count(F.lit(1)).alias("after"), F.count_if(F.coalesce(earlier, F.lit(False))).alias("before")
+    )
+    shared_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    before, after = (
+        complete_report(segs, per_segment_counts(counts.select("physical_id", "year", F.col(n).alias("n"))))
+        for n in ("before", "after")
+    )
+    return before, after
+
+
 def report_from_csv_lines(segment_lines: DataFrame, violation_lines: DataFrame,
                           segment_header: str | None = None,
                           violation_header: str | None = None) -> DataFrame:

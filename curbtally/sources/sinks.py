@@ -29,3 +29,29 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def commit_table(spark: SparkSession, path: str) -> None:
+    """Mark a written table as complete. Readers of the table skip the marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the folders right below one, by name; none if it doesn't exist."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(status.getPath().toString() for status in fs.listStatus(root) if status.isDirectory())
+
+
+def committed_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The tables right below a folder that carry the commit marker."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    markers = {path: hadoop_path(path, COMMIT_MARKER) for path in subfolders(spark, folder)}
+    return [path for path, marker in markers.items() if marker.getFileSystem(conf).exists(marker)]

@@ -8,13 +8,12 @@ number, and every line adds its position inside the split.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.joins import broadcast_if_small
-from curbtally.session import shared_dir
 
 
 def split_paths(paths) -> list[str]:
@@ -24,58 +23,54 @@ def split_paths(paths) -> list[str]:
     return [p.strip() for p in paths if p and p.strip()]
 
 
+def _literal(path: str) -> str:
+    """A path whose special characters stand for themselves where a glob is read."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
+
+
 def scan_text_files(spark: SparkSession, paths, name_by: str = "file") -> DataFrame:
     """Read files, folders or globs as one table of lines.
 
-    A path listed twice contributes all its lines twice. Lines are kept as
-    they are: empty lines and header lines stay. ``src_file`` is the file's
-    name, or with ``name_by='folder'`` the name of the folder holding it (for
-    data sets written as a folder of part files). Lines are numbered per file.
+    A file listed twice, by the same path or by two that cover it, contributes
+    all its lines twice. Lines are kept as they are: empty lines and header
+    lines stay. ``src_file`` is the file's name and lines are numbered per
+    file. With ``name_by='folder'`` it is the name of the folder holding the
+    file, and lines are numbered across its part files in name order (for
+    data sets written as a folder of part files).
     """
     if name_by not in ("file", "folder"):
         raise ValueError("name_by is 'file' or 'folder'")
     listed = split_paths(paths)
     if not listed:
         raise ValueError("no input paths")
-    repeats = Counter(listed)
-    scans = []
-    for index, path in enumerate(dict.fromkeys(listed)):
-        scans.append(
-            spark.read.text(path).select(
-                F.lit(index).alias("path_index"),
-                F.lit(repeats[path]).alias("repeats"),
-                F.col("_metadata.file_path").alias("file_path"),
-                (F.col("_metadata.file_name") if name_by == "file"
-                 else F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)).alias("src_file"),
-                F.col("_metadata.file_block_start").alias("block_start"),
-                F.monotonically_increasing_id().alias("row_pos"),
-                F.col("value").alias("line"),
-            )
-        )
-    lines = scans[0]
-    for scan in scans[1:]:
-        lines = lines.unionByName(scan)
-
-    split_key = ["path_index", "file_path", "block_start"]
-    splits = lines.groupBy(*split_key).agg(
-        F.min("row_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines")
+    file_path = F.col("_metadata.file_path").alias("file_path")
+    # This listing reads no file contents. Only file names come to the driver, which lists them anyway.
+    found = spark.read.format("binaryFile").load(listed).select("path", file_path)
+    files = sorted({row["path"] for row in found.select("path").collect()})
+    if not files:
+        return spark.createDataFrame([], "src_file string, line_no bigint, line string")
+    repeats = found.groupBy("file_path").agg(F.count(F.lit(1)).alias("repeats"))
+
+    source = F.col("file_path") if name_by == "file" else F.regexp_replace("file_path", "/[^/]*$", "")
+    named = F.col("_metadata.file_name") if name_by == "file" else F.element_at(F.split("_metadata.file_path", "/"), -2)
+    lines = spark.read.text([_literal(path) for path in files]).select(
+        file_path,
+        named.alias("src_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_pos"),
+        F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("path_index", "file_path").orderBy("block_start")
-    splits = splits.withColumn(
-        "lines_before", F.coalesce(F.sum("n_lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("n_lines")
-    # One row per input split: written once so the line pass does not scan twice.
-    shared_dir(spark)
-    splits = broadcast_if_small(splits.checkpoint(eager=True))
-
-    numbered = lines.join(splits, split_key).select(
+    split_key = ["file_path", "block_start"]
+    splits = lines.groupBy(*split_key).agg(F.min("row_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines"))
+    before = Window.partitionBy(source).orderBy(*split_key).rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(before), F.lit(0))).drop("n_lines")
+    # One row per input split.
+    splits = broadcast_if_small(splits.join(repeats, "file_path"))
+    return lines.join(splits, split_key).select(
         "src_file",
         (F.col("lines_before") + F.col("row_pos") - F.col("first_pos") + 1).alias("line_no"),
         "line",
-        "repeats",
-    )
-    return numbered.select(
-        "src_file", "line_no", "line", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")
+        F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy"),
     ).drop("copy")
 
 

@@ -5,7 +5,8 @@
   counted records are aggregated per (physical_id, year) in Spark's state
   store, in update mode. Every batch writes its updated counts to a folder
   of its own batch id; the current count of a key is the one from its latest
-  batch. A late record simply raises its own year's count. The state holds
+  batch. After a number of batches the current counts are written as a
+  snapshot, so reading them never goes back further than that. A late record simply raises its own year's count. The state holds
   one row per segment and year, bounded by the city.
 * Quarantine: the same per-row tests as the batch quarantine, stateless,
   into a file sink.
@@ -15,6 +16,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,10 @@ from curbtally.operators.segments import clean_segments
 from curbtally.operators.violations import clean_violations
 from curbtally.schemas import LINE_TABLE_SCHEMA, MIN_VIOLATION_FIELDS, VIOLATION_TABLE_SCHEMA
 from curbtally.sources.csv_lines import violation_rows_from_lines
+from curbtally.sources.sinks import commit_table, committed_tables, subfolders
+
+COUNT_SCHEMA = "physical_id bigint, year int, n bigint"
+
 
 def stream_path(folder: str, name: str) -> str:
     """A glob that matches exactly one table file, usable as a stream source."""
@@ -48,7 +55,8 @@ def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
 
 
 def run_segment_year_counts(spark: SparkSession, source: str, segments: DataFrame, state_dir: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            snapshot_every: int = 50):
     """Stream violation records from ``source`` and keep counts per segment and year."""
     records = _reader(spark, VIOLATION_TABLE_SCHEMA, max_files_per_trigger).parquet(source)
     counted = lookup_segment(clean_violations(records, keep=()), segment_ranges(clean_segments(segments)))
@@ -58,15 +66,38 @@ def run_segment_year_counts(spark: SparkSession, source: str, segments: DataFram
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/updates/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(spark, state_dir, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store)
     return _run(writer, f"{state_dir}/checkpoint", available_now)
 
 
+def _numbered(spark: SparkSession, folder: str, complete: bool = False) -> list[tuple[int, str]]:
+    """Batch ids and paths of the ``batch_id=N`` folders, ascending; optionally only committed ones."""
+    paths = committed_tables(spark, folder) if complete else subfolders(spark, folder)
+    return sorted((int(path.rsplit("batch_id=", 1)[1].split("-")[0]), path) for path in paths)
+
+
 def segment_year_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current counts per (physical_id, year): each key's count from its latest batch."""
-    updates = spark.read.parquet(f"{state_dir}/updates")
-    return updates.groupBy("physical_id", "year").agg(F.max_by("n", "batch_id").alias("n"))
+    last, base = (_numbered(spark, f"{state_dir}/snapshots", complete=True) or [(-1, None)])[-1]
+    paths = [path for batch_id, path in _numbered(spark, f"{state_dir}/updates") if batch_id > last]
+    tables = [spark.read.schema(COUNT_SCHEMA).parquet(base).withColumn("batch_id", F.lit(last))] if base else []
+    if paths:
+        updates = spark.read.schema(COUNT_SCHEMA + ", batch_id int").option("basePath", f"{state_dir}/updates")
+        tables.append(updates.parquet(*paths))
+    if not tables:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    rows = tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
+    return rows.groupBy("physical_id", "year").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def write_snapshot(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Store the counts up to a batch as one table. A repeated batch writes a new one beside it."""
+    path = f"{state_dir}/snapshots/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+    segment_year_counts_result(spark, state_dir).write.parquet(path)
+    commit_table(spark, path)
 
 
 def run_violation_quarantine(spark: SparkSession, source: str, segments: DataFrame, state_dir: str,

@@ -34,6 +34,15 @@ def test_report_commands(spark, data_root, scratch_dir):
     expected_csv = jobs.violation_trend_report_csv(spark, folder).collect()
     assert read_report_csv(spark, out_csv).collect() == expected_csv
 
+    out_v1 = os.path.join(scratch_dir, "report_v1")
+    run(spark, parse_args(["report-v1-csv", out_v1, "--segments", files["centerline_csv_lines"],
+                           "--violations", files["violation_csv_lines"]]))
+    assert read_report_csv(spark, out_v1).collect() == jobs.violation_trend_report_v1_csv(spark, folder).orderBy("physical_id").collect()
+    (part,) = [name for name in os.listdir(out_v1) if name.startswith("part-")]
+    with open(os.path.join(out_v1, part)) as f:
+        ids = [int(line.split(",")[0]) for line in f]
+    assert ids == sorted(ids)
+
 
 def test_quarantine_and_incremental_commands(spark, data_root, scratch_dir):
     folder = str(data_root / "sf0.001")

@@ -49,6 +49,19 @@ def test_scan_text_files_numbers_lines_across_splits(spark, scratch_dir):
         (1, "head"), (2, ""), (3, "last")]
 
 
+def test_scan_text_files_numbers_lines_across_the_parts_of_a_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "lines.csv")
+    os.makedirs(folder)
+    for part, lines in enumerate((["a", "b"], [], ["c"], ["d", "e"])):
+        with open(os.path.join(folder, f"part [{part}]"), "w") as f:
+            f.write("".join(line + "\n" for line in lines))
+    # The last path lies in the folder that the first one covers.
+    rows = scan_text_files(spark, [f"{scratch_dir}/*", f"{scratch_dir}/*/part*3*"], name_by="folder").collect()
+    assert {row["src_file"] for row in rows} == {"lines.csv"}
+    assert sorted((row["line_no"], row["line"]) for row in rows) == [
+        (1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "d"), (5, "e"), (5, "e")]
+
+
 def test_header_dropped_wherever_it_stands(spark):
     lines = lines_df(spark, {
         "b.csv": ["H,X", "1,2", "H,X", "h,x", ""],

@@ -39,7 +39,8 @@ def test_segment_year_counts_survive_restart(spark, data_root, scratch_dir):
     # More files arrive; the restart continues from the checkpoint.
     arrive(violations.where(F.col("src_file").isin(*files[10:20])), staging, source, "b")
     arrive(violations.where(F.col("src_file").isin(*files[20:])), staging, source, "c")
-    streams.run_segment_year_counts(spark, source, segments, state, max_files_per_trigger=1)
+    streams.run_segment_year_counts(spark, source, segments, state, max_files_per_trigger=1, snapshot_every=2)
+    assert os.listdir(os.path.join(state, "snapshots"))
     got = {(r["physical_id"], r["year"]): r["n"]
            for r in streams.segment_year_counts_result(spark, state).collect()}
     matched = filter_matched(assign_segment_ids(clean_violations(violations), clean_segments(segments)))
