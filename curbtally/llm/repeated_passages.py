@@ -14,6 +14,9 @@ Sorting every suffix of the corpus would move many times its size. Instead:
 3. Sections that recur only in part lie at the edges of passages. One section for each different string of a
    mixed block is refined once more, start by start.
 
+Texts are shuffled by document once: both joins that need them read the same exchange. Their key is a
+struct, which is never null, so the planner adds no filter that would make the two sides differ.
+
 A passage in a third of all documents is a few sections with large counts, never a large group in one task.
 Null texts are empty. Texts shorter than `length` have no repeats. Rows need distinct ids; a null id is left as it is.
 """
@@ -109,8 +112,8 @@ def _all_sections(documents: DataFrame, length: int) -> DataFrame:
 
 def _single_starts(documents: DataFrame, sections: DataFrame, length: int) -> DataFrame:
     """`id`, `start` and `code` (of the string there and its place in the block) for every start of the given sections."""
-    lists = sections.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor", "block")).alias("sections"))
-    schema = T.StructType([documents.schema["id"], T.StructField("start", T.IntegerType()), T.StructField("code", T.LongType())])
+    lists = sections.groupBy(F.struct("id").alias("key")).agg(F.collect_list(F.struct("first", "last", "anchor", "block")).alias("sections"))
+    schema = T.StructType([sections.schema["id"], T.StructField("start", T.IntegerType()), T.StructField("code", T.LongType())])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_of(batches, "text"):
@@ -124,12 +127,16 @@ def _single_starts(documents: DataFrame, sections: DataFrame, length: int) -> Da
                 ids = pa.array([part.column("id")[row].as_py()] * len(starts), part.column("id").type)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(starts.astype(np.int32)), pa.array(codes.view(np.int64))], names=schema.names)
 
-    return documents.join(lists, "id").select("id", "text", "sections").mapInArrow(spread, schema)
+    return documents.join(lists, "key").select("key.id", "text", "sections").mapInArrow(spread, schema)
 
 
 def repeated_starts(documents: DataFrame, length: int) -> DataFrame:
-    """`id`, `first` and `last`: runs of positions of `id`, `text` where a string starts that also starts elsewhere."""
-    sections = written(_all_sections(documents, length), "text-sections")
+    """`id`, `first` and `last`: runs of positions where a string starts that also starts elsewhere.
+
+    `documents` has `key`, a struct of the `id`, and `text`.
+    """
+    long_ones = documents.select("key.id", "text").where((F.octet_length("text") >= length) & F.col("id").isNotNull())
+    sections = written(_all_sections(long_ones, length), "text-sections")
     blocks = sections.groupBy("block").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
     blocks = written(blocks.select("block", (F.col("low") != F.col("high")).alias("mixed")), "text-blocks")
     shared = written(sections.join(blocks, "block"), "shared-sections")
@@ -147,9 +154,8 @@ def repeated_starts(documents: DataFrame, length: int) -> DataFrame:
 
 def without_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """`doc_id`, `n_bytes`, `n_removed`, `n_spans` (removed runs) and `kept_bytes` of every document."""
-    documents = df.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    long_ones = documents.where((F.octet_length("text") >= length) & F.col("id").isNotNull())
-    runs = repeated_starts(long_ones, length).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    documents = df.select(F.struct(F.col(doc_id).alias("id")).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    runs = repeated_starts(documents, length).groupBy(F.struct("id").alias("key")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     columns = {"n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType(), "kept_bytes": T.BinaryType()}
 
     def remove(part: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -167,5 +173,5 @@ def without_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", l
             made.append((len(data), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes()))
         return {name: pa.array(values, kind) for name, values, kind in zip(columns, zip(*made, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)}
 
-    joined = documents.join(runs, "id", "left")
+    joined = documents.join(runs, "key", "left").select("key.id", "text", "runs")
     return with_arrow_columns(joined, "text", columns, remove).select(F.col("id").alias("doc_id"), *columns)
