@@ -7,6 +7,8 @@ code generation and never move a row into Python.
 from curbtally.functions.parsing import (
     borough_code,
     borough_int,
+    clock_hour,
+    clock_minutes,
     fiscal_year,
     house_number,
     house_number_strict,
@@ -21,6 +23,8 @@ from curbtally.functions.csv import csv_fields, unquote_csv_field
 __all__ = [
     "borough_code",
     "borough_int",
+    "clock_hour",
+    "clock_minutes",
     "csv_fields",
     "fiscal_year",
     "house_number",

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from curbtally.schemas import COUNTY_ALIASES
 
 # A month/day/year date: one or two digits each for month and day, four for
-# the year, and nothing else around them.
-_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# the year, and nothing else around them. There is no year 0000.
+_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+# A clock time: 00 to 12 hours, 00 to 59 minutes, and A (before noon) or P.
+_TIME_SHAPE = r"^(0[0-9]|1[0-2])[0-5][0-9][AP]\z"
 # One or more ASCII digits, optionally after a single plus sign.
 _UNSIGNED_NUMBER = r"^\+?[0-9]+\z"
 # One or more ASCII digits and nothing else.
@@ -35,6 +37,19 @@ def issue_year(c) -> Column:
     return F.year(issue_date(c)).cast("int")
 
 
+def clock_hour(c) -> Column:
+    """Hour 0 to 23 of a time such as '0845P' (20) or '1205A' (0), or NULL if the text is not one."""
+    c = _col(c)
+    hour = F.substring(c, 1, 2).cast("int") % 12 + F.when(c.endswith("P"), 12).otherwise(0)
+    return F.when(c.rlike(_TIME_SHAPE), hour).cast("int")
+
+
+def clock_minutes(c) -> Column:
+    """Minutes since midnight of such a time, or NULL if the text is not one."""
+    c = _col(c)
+    return F.when(c.rlike(_TIME_SHAPE), clock_hour(c) * 60 + F.substring(c, 3, 2).cast("int")).cast("int")
+
+
 def fiscal_year(date: Column, first_month: int = 7) -> Column:
     """Fiscal year of a date; a fiscal year runs from July to June and is named by its end."""
     return (F.year(date) + F.when(F.month(date) >= first_month, 1).otherwise(0)).cast("int")

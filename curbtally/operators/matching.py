@@ -82,9 +82,9 @@ def range_entries(listings: DataFrame, rank: str = "physical_id", payload=(),
     with a NULL bound or ``low > high`` fit nothing and are left out. A
     segment listed twice under one key gives one entry per side.
     """
-    usable = _side_ranges(listings, rank, payload).distinct()
+    usable = side_ranges(listings, rank, payload).distinct()
     return usable.select(
-        "street", "borocode", "parity", _bucketed("low", "high", bucket_width, max_buckets).alias("bucket"),
+        "street", "borocode", "parity", bucketed("low", "high", bucket_width, max_buckets).alias("bucket"),
         "low", "high", rank, *payload,
     )
 
@@ -94,7 +94,7 @@ def segment_entries(segments: DataFrame, rank: str = "physical_id", payload=())
     return broadcast_if_small(range_entries(segment_listings(segments, rank, payload), rank, payload))
 
 
-def _side_ranges(listings: DataFrame, rank: str, payload=()) -> DataFrame:
+def side_ranges(listings: DataFrame, rank: str, payload=()) -> DataFrame:
     """One row per listing side that can fit a number: key, parity, low, high, rank, payload."""
     sides = listings.select(
         "street", "borocode", rank, *payload,
@@ -106,7 +106,7 @@ def _side_ranges(listings: DataFrame, rank: str, payload=()) -> DataFrame:
     return sides.where(F.col("low").isNotNull() & F.col("high").isNotNull() & (F.col("low") <= F.col("high")))
 
 
-def _bucketed(low: str, high: str, bucket_width: int, max_buckets: int) -> F.Column:
+def bucketed(low: str, high: str, bucket_width: int, max_buckets: int) -> F.Column:
     """The buckets a range spans, or only the catch-all bucket if it spans too many."""
     low_b = F.floor(F.col(low) / bucket_width)
     high_b = F.floor(F.col(high) / bucket_width)
@@ -131,7 +131,7 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
     deduplication is needed.
     """
     key = ["street", "borocode", "parity"]
-    sides = _side_ranges(segment_listings(segments, rank, payload), rank, payload)
+    sides = side_ranges(segment_listings(segments, rank, payload), rank, payload)
     cuts = sides.select(*key, F.explode(F.array(
         F.col("low"), F.when(F.col("high") < LONG_MAX, F.col("high") + 1)
     )).alias("start")).where(F.col("start").isNotNull())
@@ -140,7 +140,7 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
     end = F.coalesce(F.lead("start").over(in_key) - 1, F.lit(LONG_MAX).cast("bigint"))
     intervals = cuts.select(*key, "start", end.alias("end")).where(F.col("start") <= F.col("end"))
     entries = sides.select(
-        "street", "borocode", "parity", _bucketed("low", "high", bucket_width, max_buckets).alias("bucket"),
+        "street", "borocode", "parity", bucketed("low", "high", bucket_width, max_buckets).alias("bucket"),
         "low", "high", rank, *payload,
     )
     probe = intervals.withColumnRenamed("parity", "side")
@@ -152,7 +152,7 @@ def resolved_ranges(segments: DataFrame, rank: str = "physical_id", payload=(),
     )
     return won.select(
         "street", "borocode", F.col("side").alias("parity"),
-        _bucketed("start", "end", bucket_width, max_buckets).alias("bucket"),
+        bucketed("start", "end", bucket_width, max_buckets).alias("bucket"),
         F.col("start").alias("low"), F.col("end").alias("high"), rank, *payload,
     )
 

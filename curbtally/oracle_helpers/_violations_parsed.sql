@@ -1,7 +1,7 @@
 -- Violation records with parsed fields: calendar year by month/day/leap-year
 -- rules, borough by alias, house number with parts concatenated, street key.
-SELECT summons_number, src_file, plate_id, issue_date, violation_county, house_number, street_name,
-       CASE WHEN shaped AND mm BETWEEN 1 AND 12 AND dd BETWEEN 1 AND
+SELECT summons_number, src_file, plate_id, violation_time, issue_date, violation_county, house_number, street_name,
+       CASE WHEN shaped AND yy > 0 AND mm BETWEEN 1 AND 12 AND dd BETWEEN 1 AND
                  CASE WHEN mm = 2 THEN CASE WHEN (yy % 4 = 0 AND yy % 100 <> 0) OR yy % 400 = 0 THEN 29 ELSE 28 END
                       WHEN mm IN (4, 6, 9, 11) THEN 30 ELSE 31 END
             THEN yy END::INTEGER AS year,

@@ -80,13 +80,13 @@ def stored_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return counts.groupBy("physical_id", "year").agg(F.sum("n").alias("n"))
 
 
-def unprocessed(spark: SparkSession, violations: DataFrame, state_dir: str) -> DataFrame | None:
-    """Records of the files not taken before, or None if there are none.
+def rows_of_new_files(violations: DataFrame, taken: DataFrame) -> DataFrame | None:
+    """Records of the files not among those taken before, or None if there are none.
 
     Finding them reads only the file names. The range of new names is then
     pushed down to the scan, so files outside it are skipped.
     """
-    names = violations.select("src_file").distinct().join(processed_files(spark, state_dir), "src_file", "left_anti")
+    names = violations.select("src_file").distinct().join(taken, "src_file", "left_anti")
     low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
     if low is None:
         return None
@@ -96,7 +96,7 @@ def unprocessed(spark: SparkSession, violations: DataFrame, state_dir: str) -> D
 def stage_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
                     state_dir: str) -> str | None:
     """Write the counts of new files as a run that isn't committed yet: its path, or None."""
-    new = unprocessed(spark, violations, state_dir)
+    new = rows_of_new_files(violations, processed_files(spark, state_dir))
     if new is None:
         return None
     segs = clean_segments(segments)

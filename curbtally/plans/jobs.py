@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbtally.operators import matching, quality, segments as seg_ops, trends, violations as vio_ops
-from curbtally.plans import incremental, report
+from curbtally.operators import geometry, matching, quality, recovery, segments as seg_ops, sessions, significance, trends, violations as vio_ops
+from curbtally.plans import incremental, plate_sketches, report, summons_table
 from curbtally.session import fresh_path
 from curbtally.sources import csv_lines, text
 from curbtally.sources.sinks import write_table
@@ -291,6 +291,79 @@ def repeated_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return vio_ops.repeated_violation_rows(read_violations(spark, folder))
 
 
+def nearest_range_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.nearest_range_suggestions(_clean(spark, folder), _segs(spark, folder))
+
+
+def county_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.county_alias_suggestions(read_violations(spark, folder), _segs(spark, folder))
+
+
+def centerline_update_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment table is the old release, the segment file's lines are the new one."""
+    new = csv_lines.segment_rows_from_lines(_centerline_lines(spark, folder))
+    return recovery.centerline_update_impact(_clean(spark, folder), _segs(spark, folder), seg_ops.clean_segments(new, report.FILE_ORDER))
+
+
+def segment_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.segment_week_profile(read_violations(spark, folder), _segs(spark, folder))
+
+
+def plate_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.plate_sessions(read_violations(spark, folder))
+
+
+# Forecasts and significance of the trends.
+
+def trend_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Also writes the mean errors per target year, beside the written rows."""
+    rows = _written(spark, significance.trend_forecast_backtest(report_rows(spark, folder)), "forecast_backtest")
+    write_table(significance.forecast_errors(rows), fresh_path(spark, "forecast_errors"))
+    return rows
+
+
+def trend_significance(spark: SparkSession, folder: str) -> DataFrame:
+    return significance.trend_significance(report_rows(spark, folder), _segs(spark, folder))
+
+
+# The map.
+
+def segment_map_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Also writes the layer as text, one GeoJSON feature per line."""
+    layer = _written(spark, geometry.segment_map_layer(report_rows(spark, folder), read_segments(spark, folder)), "map_layer")
+    geometry.geojson_features(layer).write.text(fresh_path(spark, "map_layer_geojson"))
+    return layer.drop("parts")
+
+
+def nearby_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return geometry.nearby_segments(read_segments(spark, folder))
+
+
+def violation_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
+    segments = read_segments(spark, folder)
+    rows = _written(spark, report_rows(spark, folder), "hot_spot_report")
+    return geometry.violation_hot_spots(rows, segments, geometry.nearby_segments(segments))
+
+
+# Tables that grow as files arrive.
+
+def current_summons_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One load of all violation files into a fresh table."""
+    state = fresh_path(spark, "summons_table")
+    summons_table.load_summons_files(spark, _violation_lines(spark, folder), state)
+    return summons_table.current_summons(spark, state)
+
+
+def distinct_plates_by_street(spark: SparkSession, folder: str) -> DataFrame:
+    """One run over all violation files into a fresh state; also writes the measured errors."""
+    state = fresh_path(spark, "plate_sketches")
+    violations, segs = read_violations(spark, folder), _segs(spark, folder)
+    plate_sketches.take_plates(spark, segs, violations, state)
+    estimates = plate_sketches.distinct_plates_by_street(spark, state)
+    write_table(plate_sketches.plate_estimate_errors(estimates, violations, segs), f"{state}/errors")
+    return estimates
+
+
 # Raw CSV text.
 
 def _violation_lines(spark, folder):

@@ -72,16 +72,13 @@ def segment_rows_from_lines(lines: DataFrame, header: str | None = None) -> Data
 
 
 def violation_rows_from_lines(lines: DataFrame, header: str | None = None,
-                              all_fields: bool = False) -> DataFrame:
-    """Violation file lines as rows of the four used fields (or all 43).
+                              fields=tuple(VIOLATION_FIELD_POSITIONS)) -> DataFrame:
+    """Violation file lines as rows of the four used fields, or of those named.
 
-    Header lines and lines with fewer than 25 fields are dropped. With all
-    fields, fields missing at the end of a line are NULL.
+    Header lines and lines with fewer than 25 fields are dropped. Fields
+    missing at the end of a line are NULL.
     """
-    positions = (
-        {name: pos for pos, name in enumerate(VIOLATION_COLUMNS)}
-        if all_fields else VIOLATION_FIELD_POSITIONS
-    )
+    positions = {name: VIOLATION_COLUMNS.index(name) for name in fields}
     return _rows_by_position(lines, positions, MIN_VIOLATION_FIELDS, header)
 
 

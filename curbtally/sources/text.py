@@ -3,7 +3,9 @@
 A text file becomes rows ``(src_file, line_no, line)``. Line numbers are
 found without funnelling a file into one task: each input split counts its
 lines, a running sum over the splits of a file gives each split's first line
-number, and every line adds its position inside the split.
+number, and every line adds its position inside the split. The lines are
+written out with their split and position first, because Spark cuts files into
+other splits when executors join or leave between two reads.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbtally.operators.joins import broadcast_if_small
+from curbtally.session import fresh_path
 
 
 def split_paths(paths) -> list[str]:
@@ -60,6 +63,10 @@ def scan_text_files(spark: SparkSession, paths, name_by: str = "file") -> DataFr
         F.monotonically_increasing_id().alias("row_pos"),
         F.col("value").alias("line"),
     )
+    # The files are read once: counts and lines then agree on the splits, whatever the cluster does.
+    placed = fresh_path(spark, "text_lines")
+    lines.write.parquet(placed)
+    lines = spark.read.schema(lines.schema).parquet(placed)
     split_key = ["file_path", "block_start"]
     splits = lines.groupBy(*split_key).agg(F.min("row_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines"))
     before = Window.partitionBy(source).orderBy(*split_key).rowsBetween(Window.unboundedPreceding, -1)

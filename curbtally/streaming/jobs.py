@@ -26,7 +26,7 @@ from curbtally.operators.matching import lookup_segment, segment_ranges
 from curbtally.operators.quality import violation_quarantine
 from curbtally.operators.segments import clean_segments
 from curbtally.operators.violations import clean_violations
-from curbtally.schemas import LINE_TABLE_SCHEMA, MIN_VIOLATION_FIELDS, VIOLATION_TABLE_SCHEMA
+from curbtally.schemas import LINE_TABLE_SCHEMA, MIN_VIOLATION_FIELDS, VIOLATION_TABLE_SCHEMA, VIOLATION_COLUMNS
 from curbtally.sources.csv_lines import violation_rows_from_lines
 from curbtally.sources.sinks import commit_table, committed_tables, subfolders
 
@@ -120,7 +120,7 @@ def run_csv_line_ingest(spark: SparkSession, source: str, header: str, state_dir
     ``header`` is the files' header line; lines equal to it are dropped.
     """
     lines = _reader(spark, LINE_TABLE_SCHEMA, max_files_per_trigger).parquet(source)
-    rows = violation_rows_from_lines(lines, header=header, all_fields=True)
+    rows = violation_rows_from_lines(lines, header=header, fields=VIOLATION_COLUMNS)
     short = lines.where(F.col("line") != F.lit(header)).where(
         F.size(raw_csv_fields("line")) < MIN_VIOLATION_FIELDS
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from builders import seg, segments_df, vio, violations_df
 from curbtally.plans.report import report_from_csv_lines, violation_trend_report, write_and_read_back
-from curbtally.schemas import LINE_TABLE_SCHEMA
+from curbtally.schemas import LINE_TABLE_SCHEMA, VIOLATION_COLUMNS
 from curbtally.sources.csv_lines import (
     filter_row_width,
     parse_csv_lines,
@@ -88,7 +88,7 @@ def test_violation_lines_need_25_fields(spark):
     rows = {r["line_no"]: tuple(r[2:]) for r in violation_rows_from_lines(lines).collect()}
     assert rows == {2: ("01/02/2016", "NY", "", "OAK, ST"), 4: ("2", "2", "2", "2"),
                     6: ("01/02/2016", "NY", "", "OAK, ST")}
-    every = violation_rows_from_lines(lines, all_fields=True).where(F.col("line_no") == 4).collect()[0]
+    every = violation_rows_from_lines(lines, fields=VIOLATION_COLUMNS).where(F.col("line_no") == 4).collect()[0]
     assert every["summons_number"] == "2" and every["double_parking_violation"] is None
 
 

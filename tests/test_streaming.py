@@ -11,6 +11,7 @@ from curbtally.operators.matching import assign_segment_ids, filter_matched
 from curbtally.operators.quality import violation_quarantine
 from curbtally.operators.segments import clean_segments
 from curbtally.operators.violations import clean_violations
+from curbtally.schemas import VIOLATION_COLUMNS
 from curbtally.sources.tables import read_line_table, read_segments, read_violations
 from curbtally.sources.text import header_line
 from curbtally.sources.csv_lines import violation_rows_from_lines
@@ -68,7 +69,7 @@ def test_csv_line_stream_equals_batch(spark, data_root, scratch_dir):
     streams.run_csv_line_ingest(spark, streams.stream_path(folder, "violation_csv_lines"), header, state)
     rows = spark.read.parquet(os.path.join(state, "rows"))
     short = spark.read.parquet(os.path.join(state, "short_lines"))
-    expected = violation_rows_from_lines(lines, header=header, all_fields=True)
+    expected = violation_rows_from_lines(lines, header=header, fields=VIOLATION_COLUMNS)
     assert Counter(tuple(r) for r in rows.collect()) == Counter(tuple(r) for r in expected.collect())
     assert rows.count() + short.count() == lines.where(F.col("line") != header).count()
 
@@ -85,6 +86,6 @@ def test_csv_line_stream_restarts_without_loss_or_repeats(spark, data_root, scra
     streams.run_csv_line_ingest(spark, source, header, state, max_files_per_trigger=1)
     rows = spark.read.parquet(os.path.join(state, "rows"))
     short = spark.read.parquet(os.path.join(state, "short_lines"))
-    expected = violation_rows_from_lines(lines, header=header, all_fields=True)
+    expected = violation_rows_from_lines(lines, header=header, fields=VIOLATION_COLUMNS)
     assert Counter(tuple(r) for r in rows.collect()) == Counter(tuple(r) for r in expected.collect())
     assert rows.count() + short.count() == lines.where(F.col("line") != header).count()
