@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbtally.llm.alignment import TokenPair, align_tokens
 from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
 from curbtally.llm.fingerprints import edit_sensitivity
 from curbtally.llm.frames import read_documents, written
@@ -19,9 +20,11 @@ from curbtally.llm.repeated_passages import without_repeats
 from curbtally.llm.secret_scan import dismissal_limit, with_secrets
 from curbtally.llm.spans import as_text
 from curbtally.llm.token_rollups import commit_batch, current_totals, signed
+from curbtally.llm.warc import archive_records, page_number, read_warc, write_warc
 from curbtally.session import fresh_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def default_rank_file() -> str:
@@ -106,3 +109,26 @@ def token_totals(spark: SparkSession, folder: str, rank_file: str | None = None)
     commit_batch(spark, state, "documents", signed(counts, 1))
     commit_batch(spark, state, "takedown", signed(counts.join(toxic, "doc_id", "left_semi"), -1))
     return current_totals(spark, state)
+
+
+def token_alignment(spark: SparkSession, folder: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text, and how common their pairs are in the corpus."""
+    a_default, b_default = (os.path.join(os.environ.get("TOKENIZER_DIR", ""), name) for name in ALIGNED_FILES)
+    aligned = align_tokens(read_documents(spark, folder), TokenPair(spark, a_file or a_default, b_file or b_default))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: size and digest of each payload, and which page holds it."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    archive = fresh_path(spark, "page-archive")
+    write_warc(archive_records(pages), archive)
+    records = read_warc(spark, archive, payload=False).where(F.col("type").isin("response", "revisit"))
+    return records.select(
+        page_number("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page_number("refers_to").alias("refers_to"),
+    )
