@@ -33,7 +33,7 @@ import sentencepiece
 import tiktoken
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,9 @@ from curbtally.llm.frames import parts_of, written
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Links that a task gathers before it spills them, and radix cells of the B id.
-BUFFERED_LINKS, CELLS = 1 << 22, 32
+BUFFERED_LINKS, CELLS = 1 << 21, 32
+#: Text bytes aligned at a time; each takes about a hundred bytes of working memory.
+ALIGNED_BYTES = 1 << 20
 #: Runs of one cell that one task merges.
 MERGED_RUNS = 64
 #: Bits for a document's place in its spill. A spill has fewer documents than links.
@@ -170,49 +172,51 @@ class _Aligned:
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
-    """Arrays of whole numbers as compressed bytes."""
+    """Arrays of whole numbers as compressed bytes. Lowest bytes come first, then the next: the high ones are mostly zero."""
     sizes = np.array([len(array) for array in arrays], np.int64)
-    return zstandard.compress(b"".join([sizes.tobytes(), *(array.astype(np.int64).astype(np.uint32).tobytes() for array in arrays)]), 1)
+    planes = [np.ascontiguousarray(array.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes() for array in arrays]
+    return zstandard.compress(b"".join([sizes.tobytes(), *planes]), 3)
 
 
 def _unpacked(data: bytes, n: int) -> list[np.ndarray]:
     raw = zstandard.decompress(data)
-    ends = np.cumsum(np.frombuffer(raw, np.int64, n))[:-1]
-    return np.split(np.frombuffer(raw, np.uint32, offset=8 * n).astype(np.int64), ends)
+    arrays, at = [], 8 * n
+    for size in np.frombuffer(raw, np.int64, n).tolist():
+        planes = np.frombuffer(raw, np.uint8, 4 * size, at).reshape(4, size)
+        arrays.append(np.ascontiguousarray(planes.T).view(np.uint32).ravel().astype(np.int64))
+        at += 4 * size
+    return arrays
 
 
 class _Spiller:
     """Gathers links of one task and turns a full buffer into runs, one per cell."""
 
-    def __init__(self, a_bits: int) -> None:
-        self.a_bits, self.spill, self.links, self.size = a_bits, TaskContext.get().partitionId() << 24, [], 0
-        self.places = 0
+    def __init__(self, n_a: int, n_b: int) -> None:
+        self.a_bits, self.b_bits = n_a.bit_length(), (n_b // CELLS).bit_length()
+        self.spill, self.places, self.links, self.size = TaskContext.get().partitionId() << 24, 0, [], 0
 
     def add(self, b: np.ndarray, a: np.ndarray, place: np.ndarray) -> None:
-        pair = (b % CELLS << 32 | b // CELLS) << self.a_bits | a  # cells first, then B ids in order
-        self.links.append((pair, place))
-        self.size += len(pair)
+        """One number per link that sorts by cell, B id, A id and document."""
+        self.links.append((((b % CELLS << self.b_bits | b // CELLS) << self.a_bits | a) << PLACE_BITS) | place)
+        self.size += len(b)
 
     def runs(self) -> Iterator[tuple[int, bytes, bytes]]:
         """For each cell its pairs with their number of links, and the documents and links of each pair."""
         if not self.size:
             return
-        pair, place = (np.concatenate(column) for column in zip(*self.links, strict=True))
-        pairs, code = np.unique(pair, return_inverse=True)
-        rows = np.sort(code << PLACE_BITS | place)
-        starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-        links, rows = np.diff(np.append(starts, len(rows))), rows[starts]
-        firsts = np.searchsorted(rows, np.arange(len(pairs) + 1) << PLACE_BITS)
-        totals, documents = np.add.reduceat(links, firsts[:-1]), np.diff(firsts)
-        cells = pairs >> 32 + self.a_bits
-        bounds = np.searchsorted(cells, np.arange(CELLS + 1))
-        ids = pairs & (1 << 32 + self.a_bits) - 1
-        for cell, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-            if low < high:
-                of = slice(firsts[low], firsts[high])
-                b, a = ids[low:high] >> self.a_bits, ids[low:high] & (1 << self.a_bits) - 1
-                yield cell, _packed(b, a, totals[low:high]), _packed(documents[low:high], rows[of] & (1 << PLACE_BITS) - 1, links[of])
+        rows = np.concatenate(self.links)
         self.links, self.size = [], 0
+        rows.sort()
+        firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        links, rows = np.diff(np.append(firsts, len(rows))), rows[firsts]
+        cells = np.searchsorted(rows, np.arange(CELLS + 1) << self.b_bits + self.a_bits + PLACE_BITS)
+        for cell, (low, high) in enumerate(zip(cells[:-1].tolist(), cells[1:].tolist(), strict=True)):
+            if low < high:
+                pair = rows[low:high] >> PLACE_BITS
+                starts = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+                documents, totals = np.diff(np.append(starts, high - low)), np.add.reduceat(links[low:high], starts)
+                b, a = pair[starts] >> self.a_bits & (1 << self.b_bits) - 1, pair[starts] & (1 << self.a_bits) - 1
+                yield cell, _packed(b, a, totals), _packed(documents, rows[low:high] & (1 << PLACE_BITS) - 1, links[low:high])
 
 
 def _align_and_spill(df: DataFrame, pair: TokenPair, doc_id: str, text: str, buffered_links: int) -> DataFrame:
@@ -223,7 +227,7 @@ def _align_and_spill(df: DataFrame, pair: TokenPair, doc_id: str, text: str, buf
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = pair.get()
-        spiller = _Spiller(len(made.a_bytes).bit_length())
+        spiller = _Spiller(len(made.a_bytes), len(made.b_bytes))
 
         def spilled() -> Iterator[pa.RecordBatch]:
             for row in spiller.runs():
@@ -231,7 +235,7 @@ def _align_and_spill(df: DataFrame, pair: TokenPair, doc_id: str, text: str, buf
             spiller.spill, spiller.places = spiller.spill + 1, 0
 
         doc_type = None
-        for part in parts_of(batches, text):
+        for part in parts_of(batches, text, ALIGNED_BYTES):
             doc_type = part.column(doc_id).type
             aligned = _Aligned(made, part.column(text).to_pylist())
             b, a, document = aligned.links()
@@ -316,13 +320,17 @@ def _dealt(df: DataFrame, function: Callable, schema: str, *order: str) -> DataF
     return df.repartition("cell", "share").sortWithinPartitions("cell", "share", *order).mapInArrow(function, schema)
 
 
-def align_tokens(df: DataFrame, pair: TokenPair, doc_id: str = "doc_id", text: str = "text", buffered_links: int = BUFFERED_LINKS) -> DataFrame:
+def align_tokens(
+    df: DataFrame, pair: TokenPair, doc_id: str = "doc_id", text: str = "text", kept_groups: Column | None = None, buffered_links: int = BUFFERED_LINKS
+) -> DataFrame:
     """`doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, `groups`, `n_best` and `count_sum` for every row.
 
     `n_best` counts links whose pair is the most linked one of its B id (ties included); `count_sum` adds up the
-    corpus count of every link.
+    corpus count of every link. `kept_groups` is what to keep of the column `groups`, such as a digest: the groups
+    themselves are longer than the texts.
     """
-    rows = written(_align_and_spill(df, pair, doc_id, text, buffered_links), "token-alignment")
+    spilled = _align_and_spill(df, pair, doc_id, text, buffered_links)
+    rows = written(spilled if kept_groups is None else spilled.withColumn("groups", kept_groups), "token-alignment")
     runs = rows.where("cell is not null").select("spill", "cell", "pairs", "documents")
     shares = -(-runs.select("spill").distinct().count() // MERGED_RUNS) or 1
     shared = runs.withColumn("share", F.pmod(F.hash("spill"), F.lit(shares)))

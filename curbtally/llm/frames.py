@@ -43,8 +43,8 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{BREAKS}]++")), F.lit(0)).cast("long")
 
 
-def parts_of(batches: Iterator[pa.RecordBatch], sized: str) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut into runs of rows whose texts (or lists) have about `PART_BYTES` bytes (or items)."""
+def parts_of(batches: Iterator[pa.RecordBatch], sized: str, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut into runs of rows whose texts (or lists) have about `part_bytes` bytes (or items)."""
     for batch in batches:
         column = batch.column(sized)
         lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
@@ -52,7 +52,7 @@ def parts_of(batches: Iterator[pa.RecordBatch], sized: str) -> Iterator[pa.Recor
         row = 0
         while row < batch.num_rows:
             done = sizes[row - 1] if row else 0
-            end = max(row + 1, int(np.searchsorted(sizes, done + PART_BYTES, side="right")))
+            end = max(row + 1, int(np.searchsorted(sizes, done + part_bytes, side="right")))
             yield batch.slice(row, end - row)
             row = end
 

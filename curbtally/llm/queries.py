@@ -114,9 +114,9 @@ def token_totals(spark: SparkSession, folder: str, rank_file: str | None = None)
 def token_alignment(spark: SparkSession, folder: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers line up in every text, and how common their pairs are in the corpus."""
     a_default, b_default = (os.path.join(os.environ.get("TOKENIZER_DIR", ""), name) for name in ALIGNED_FILES)
-    aligned = align_tokens(read_documents(spark, folder), TokenPair(spark, a_file or a_default, b_file or b_default))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    aligned = align_tokens(read_documents(spark, folder), TokenPair(spark, a_file or a_default, b_file or b_default), kept_groups=digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
