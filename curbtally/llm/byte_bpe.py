@@ -17,6 +17,7 @@ import base64
 import re
 import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -32,8 +33,8 @@ from curbtally.llm.frames import with_arrow_columns
 
 # White space of the Unicode standard.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Encoded pre-tokens that a worker remembers, and the longest one it does.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
+#: Encoded pre-tokens that a worker remembers, and the longest one it does. At this length each takes 250 bytes or so, all 60 MB.
+REMEMBERED, REMEMBERED_CHARS = 250_000, 40
 #: Bytes of new pre-tokens that share one merge queue; a single longer one is merged alone.
 MERGED_BYTES = 1 << 18
 #: Bits that hold any rank, and a token that no rank table has.
@@ -204,23 +205,32 @@ class SharedBpe:
         return SharedBpe._made[self.key]
 
 
-def encode_texts(df: DataFrame, bpe: SharedBpe, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """`df` with the token ids of every whole text (array of int, empty for null)."""
+def _decoded(bpe: ByteBpe, lists: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([bpe.decode(ids.tolist()) for ids in lists], pa.binary())
+
+
+def encode_texts(df: DataFrame, bpe: SharedBpe, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """`df` with the token ids of every whole text (array of int, empty for null).
+
+    With a name for `decoded`, the same task also decodes the ids again, as `decode_ids` does. That saves a second
+    Python worker with tables of its own.
+    """
+    columns = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.BinaryType()} if decoded else {})
 
     def encode(part: pa.RecordBatch) -> dict[str, pa.Array]:
         encoder = bpe.get()
         lists = encoder.encode([value or "" for value in part.column(text).to_pylist()])
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-        return {ids: pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))}
+        made = {ids: pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))}
+        return made | {decoded: _decoded(encoder, lists)} if decoded else made
 
-    return with_arrow_columns(df, text, {ids: T.ArrayType(T.IntegerType())}, encode)
+    return with_arrow_columns(df, text, columns, encode)
 
 
 def decode_ids(df: DataFrame, bpe: SharedBpe, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """`df` with the bytes that its token ids stand for (binary, empty for null)."""
 
     def decode(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoder = bpe.get()
-        return {decoded: pa.array([encoder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in part.column(ids)], pa.binary())}
+        return {decoded: _decoded(bpe.get(), (row.values.to_numpy() if row.is_valid else np.empty(0, np.int32) for row in part.column(ids)))}
 
     return with_arrow_columns(df, ids, {decoded: T.BinaryType()}, decode)

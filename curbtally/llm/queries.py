@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbtally.llm.alignment import TokenPair, align_tokens
-from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
+from curbtally.llm.byte_bpe import SharedBpe, encode_texts
 from curbtally.llm.fingerprints import edit_sensitivity
 from curbtally.llm.frames import read_documents, written
 from curbtally.llm.language_id import fit_languages, with_languages
@@ -35,8 +35,8 @@ def default_rank_file() -> str:
 def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Token count of every text, with digests of its ids and of the bytes they decode to."""
     bpe = SharedBpe(spark, rank_file or default_rank_file())
-    encoded = encode_texts(read_documents(spark, folder).select("doc_id", "text"), bpe).drop("text")
-    return decode_ids(encoded, bpe).select(
+    encoded = encode_texts(read_documents(spark, folder).select("doc_id", "text"), bpe, decoded="decoded")
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
