@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbtally.llm.byte_bpe import SharedBpe, decode_ids, encode_texts
+from curbtally.llm.byte_bpe import SharedBpe, encode_texts
 from curbtally.llm.frames import read_documents, written
 from curbtally.llm.mixing import draw_mix
 from curbtally.llm.near_duplicates import drop_near_duplicates
@@ -48,8 +48,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
-    bpe = SharedBpe(spark, default_rank_file())
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "source", "lang", "text"), bpe), bpe)
+    decoded = encode_texts(docs.select("doc_id", "source", "lang", "text"), SharedBpe(spark, default_rank_file()), decoded="decoded")
     exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return decoded.select("doc_id", "source", "lang", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", exact.alias("exact"))
 
