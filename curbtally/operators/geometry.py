@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbtally.operators.segments import filter_numeric_ids
 from curbtally.operators.trends import COUNT_COLUMNS
+from curbtally.session import shared_dir
 
 EARTH_RADIUS_M = 6_371_008.8
 #: Latitude at which the flat map used for neighbour distances is true to scale.
@@ -125,14 +126,13 @@ def _flat_pieces(segments: DataFrame, longest: float) -> DataFrame:
     ])
 
 
-def _squared_distance_to_piece(px: str, py: str, piece: str) -> Column:
+def _distance_to_piece(px: str, py: str, piece: str) -> Column:
     """From a point to the nearest point of a straight piece."""
     x, y = F.col(f"{piece}.x1"), F.col(f"{piece}.y1")
     dx, dy = F.col(f"{piece}.x2") - x, F.col(f"{piece}.y2") - y
     along = (F.col(px) - x) * dx + (F.col(py) - y) * dy
     share = F.coalesce(F.least(F.greatest(along / F.nullif(dx * dx + dy * dy, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
-    off_x, off_y = F.col(px) - x - share * dx, F.col(py) - y - share * dy
-    return off_x * off_x + off_y * off_y
+    return F.hypot(F.col(px) - x - share * dx, F.col(py) - y - share * dy)
 
 
 def _pieces_cross() -> Column:
@@ -154,16 +154,18 @@ def nearby_segments(segments: DataFrame, within_m: float = 250.0) -> DataFrame:
     """
     cell = 1.4 * within_m
     middle = lambda axis: F.floor((F.col(f"{axis}1") + F.col(f"{axis}2")) / 2 / cell)
-    pieces = _flat_pieces(segments, 0.4 * within_m).select("*", middle("x").alias("cx"), middle("y").alias("cy"))
+    shared_dir(segments.sparkSession)
+    pieces = _flat_pieces(segments, 0.4 * within_m).select("*", middle("x").alias("cx"), middle("y").alias("cy")).checkpoint(eager=True)
     shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     spread = pieces.withColumn("shift", F.explode(shifts)).withColumns({"cx": F.col("cx") + F.col("shift.i"), "cy": F.col("cy") + F.col("shift.j")})
     ends = [("a.x1", "a.y1", "b"), ("a.x2", "a.y2", "b"), ("b.x1", "b.y1", "a"), ("b.x2", "b.y2", "a")]
-    squared = F.when(_pieces_cross(), F.lit(0.0)).otherwise(F.least(*[_squared_distance_to_piece(*end) for end in ends]))
+    distance = F.when(_pieces_cross(), F.lit(0.0)).otherwise(F.least(*[_distance_to_piece(*end) for end in ends]))
+    # The distance comes out of a generator, so that the filter reads it instead of computing it again.
     near = pieces.alias("a").join(
         spread.alias("b"),
         (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy")) & (F.col("a.physical_id") < F.col("b.physical_id")),
-    ).select(F.col("a.physical_id").alias("id_a"), F.col("b.physical_id").alias("id_b"), squared.alias("squared"))
-    closest = near.where(F.col("squared") <= within_m * within_m).groupBy("id_a", "id_b").agg(F.sqrt(F.min("squared")).alias("d"))
+    ).select(F.col("a.physical_id").alias("id_a"), F.col("b.physical_id").alias("id_b"), F.inline(F.array(F.struct(distance.alias("d")))))
+    closest = near.where(F.col("d") <= within_m).groupBy("id_a", "id_b").agg(F.min("d").alias("d"))
     return closest.select("id_a", "id_b", F.when(F.col("d") < TOUCHING_M, 0.0).otherwise(F.col("d")).alias("distance_m"))
 
 
@@ -175,9 +177,12 @@ def violation_hot_spots(report: DataFrame, segments: DataFrame, pairs: DataFrame
     """
     lined = segment_lines(segments).where(F.col("parts").isNotNull()).select("physical_id")
     totals = report.select("physical_id", sum(F.col(name) for name in COUNT_COLUMNS).alias("total")).join(lined, "physical_id", "left_semi")
+    shared_dir(report.sparkSession)
+    totals = totals.checkpoint(eager=True)
     total = F.col("total").cast("decimal(38,0)")
     n, added, squares = totals.agg(F.count("*"), F.sum(total), F.sum(F.col("total").cast("decimal(19,0)") * F.col("total").cast("decimal(19,0)"))).first()
-    links = pairs.select(F.col("id_a").alias("physical_id"), F.col("id_b").alias("near_id")).union(pairs.select("id_b", "id_a"))
+    way = lambda one, other: F.struct(F.col(one).alias("physical_id"), F.col(other).alias("near_id"))
+    links = pairs.select(F.inline(F.array(way("id_a", "id_b"), way("id_b", "id_a"))))
     near = links.join(totals.select(F.col("physical_id").alias("near_id"), F.col("total").alias("near")), "near_id")
     around = near.groupBy("physical_id").agg(F.count("*").alias("others"), F.sum("near").alias("others_total"))
     scored = totals.join(around, "physical_id", "left").select(

@@ -19,7 +19,9 @@ from curbtally.functions import (
     issue_year,
     street_key,
 )
+from curbtally.operators.joins import DEFAULT_BROADCAST_ROWS
 from curbtally.schemas import REPORT_YEARS, VIOLATION_COLUMNS, VIOLATION_USED_FIELDS
+from curbtally.session import shared_dir
 
 FIRST_YEAR, LAST_YEAR = REPORT_YEARS[0], REPORT_YEARS[-1]
 
@@ -106,25 +108,31 @@ def house_numbers(violations: DataFrame, strict: bool = False) -> DataFrame:
     return values.select("house_number", house_number("house_number").alias("house_no"))
 
 
-def repeated_violation_rows(violations: DataFrame) -> DataFrame:
+def repeated_violation_rows(violations: DataFrame, few: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Summons numbers on more than one row, telling copies from different records.
 
-    Numbers are counted first, on one column. Rows are then compared by a
-    digest of all their fields, so no shuffle carries the wide columns.
+    Numbers are counted first, on one column. Up to ``few`` repeated ones,
+    each task drops all other rows before it reads their fields. Rows are
+    compared by a digest of all fields, so no shuffle carries the wide columns.
     """
+    shared_dir(violations.sparkSession)
     repeated = (
         violations.groupBy(F.col("summons_number").alias("repeated_number")).agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") > 1)
+        .where(F.col("n_rows") > 1).select("repeated_number").checkpoint(eager=True)
     )
     # Null fields are written out, which tells them from empty ones.
     record = F.to_json(F.struct(*VIOLATION_COLUMNS, "src_file"), {"ignoreNullFields": "false"})
-    digests = violations.select("summons_number", "src_file", F.sha2(record, 256).alias("digest"))
-    rows = digests.join(repeated, F.col("summons_number").eqNullSafe(F.col("repeated_number")))
+    digest = ("summons_number", "src_file", F.sha2(record, 256).alias("digest"))
+    same = F.col("summons_number").eqNullSafe(F.col("repeated_number"))
+    if repeated.count() <= few:
+        rows = violations.join(F.broadcast(repeated), same, "left_semi").select(*digest)
+    else:
+        rows = violations.select(*digest).join(repeated, same, "left_semi")
     versions = rows.groupBy("summons_number", "src_file", "digest").agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy("summons_number").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.countDistinct("src_file").alias("n_files"),
+        F.size(F.collect_set("src_file")).cast("long").alias("n_files"),
     )
 
 

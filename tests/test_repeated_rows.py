@@ -24,6 +24,7 @@ def test_null_and_empty_fields_differ_and_null_numbers_form_a_group(spark):
     ])
     got = {tuple(row) for row in repeated_violation_rows(violations).collect()}
     assert got == {("1", 3, 2, 1), ("2", 2, 2, 2), (None, 2, 1, 1)}
+    assert {tuple(row) for row in repeated_violation_rows(violations, few=0).collect()} == got
 
 
 def test_no_shuffle_carries_the_wide_columns(spark, data_root):
@@ -31,7 +32,7 @@ def test_no_shuffle_carries_the_wide_columns(spark, data_root):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        formatted = repeated_violation_rows(violations)._jdf.queryExecution().explainString(
+        formatted = repeated_violation_rows(violations, few=0)._jdf.queryExecution().explainString(
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
