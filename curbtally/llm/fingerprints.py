@@ -110,9 +110,12 @@ def edit_sensitivity(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     The next document is the one with the next smaller id; the largest follows the smallest. Texts are sorted
     into ranges by one shuffle, and each task walks its range in order. Only the last document of a range
     lacks its successor. The first and last texts of the ranges, two per partition, are matched afterwards.
+    Documents that share an id are ordered by a hash of their text, then by the text. Ranges are drawn from ids and
+    hashes alone, so the driver sees no text.
     """
     ranged = df.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    ranged = ranged.repartitionByRange(F.desc("doc_id"), F.desc("text")).sortWithinPartitions(F.desc("doc_id"), F.desc("text"))
+    order = [F.desc("doc_id"), F.xxhash64("text").desc()]
+    ranged = ranged.repartitionByRange(*order).sortWithinPartitions(*order, F.desc("text"))
     schema = T.StructType([T.StructField("doc_id", df.schema[doc_id].dataType), *(T.StructField(name, kind) for name, kind in EDIT_COLUMNS.items()), T.StructField("edge_text", T.StringType())])
     id_type = to_arrow_type(df.schema[doc_id].dataType)
 
@@ -132,9 +135,9 @@ def edit_sensitivity(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     walked = written(ranged.mapInArrow(walk, schema), "edited-fingerprints")
     edges = walked.where("edge_text is not null").select("doc_id", F.col("edge_text").alias("text"), F.col("n_chars").isNull().alias("open"))
-    order = Window.orderBy(F.desc("doc_id"), F.desc("text"), "open")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    open_ends = edges.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.first("text").over(whole))).where("open")
+    in_order = Window.orderBy(*order, F.desc("text"), "open")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    open_ends = edges.withColumn("next_text", F.coalesce(F.lead("text").over(in_order), F.first("text").over(whole))).where("open")
     closed = with_arrow_columns(open_ends.select("doc_id", "text", "next_text"), "text", EDIT_COLUMNS, lambda part: _edited(part.column("text").to_pylist(), part.column("next_text").to_pylist()))
     columns = ["doc_id", *EDIT_COLUMNS]
     return walked.where("n_chars is not null").select(*columns).union(closed.select(*columns))
