@@ -33,8 +33,9 @@ from curbtally.llm.frames import with_arrow_columns
 
 # White space of the Unicode standard.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Encoded pre-tokens that a worker remembers, and the longest one it does. At this length each takes 250 bytes or so, all 60 MB.
-REMEMBERED, REMEMBERED_CHARS = 250_000, 40
+#: Encoded pre-tokens that a worker remembers before it starts anew, and the longest one it does. The set before
+#: stays as well, so that common ones are never lost. Each takes 250 bytes or so, both sets 150 MB.
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
 #: Bytes of new pre-tokens that share one merge queue; a single longer one is merged alone.
 MERGED_BYTES = 1 << 18
 #: Bits that hold any rank, and a token that no rank table has.
@@ -73,6 +74,7 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.remembered: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
         #: Rank of the token that two neighbouring tokens join to, by `left << RANK_BITS | right`.
         self.joins = {
             ranks[token[:cut]] << RANK_BITS | ranks[token[cut:]]: rank
@@ -168,9 +170,12 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of every text."""
         if len(self.remembered) >= REMEMBERED:
-            self.remembered.clear()
+            self.earlier, self.remembered = self.remembered, {}
         split = [split_pattern().findall(text) for text in texts]
         new = set().union(*split).difference(self.remembered)
+        known = self.earlier.keys() & new
+        self.remembered.update((piece, self.earlier[piece]) for piece in known)
+        new -= known
         self._remember(new)
         ids_of = self.remembered.__getitem__
         made = [np.fromiter(chain.from_iterable(map(ids_of, pieces)), np.int32) for pieces in split]
