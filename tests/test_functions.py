@@ -8,6 +8,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from builders import segments_df, vio, violations_df
+from curbtally.functions.parsing import clock_hour, clock_minutes
+from curbtally.operators.quality import violation_quarantine
+from curbtally.operators.segments import clean_segments
+from curbtally.operators.trends import count_by_segment_year
+from curbtally.operators.violations import issue_years
+from curbtally.schemas import SEGMENT_DATE_SCHEMA
 from curbtally.functions import (
     borough_code,
     borough_int,
@@ -112,3 +119,19 @@ def test_house_number_shapes(spark):
         "letters_only": (2, 2, "OPP"), "signs_or_spaces": (2, 2, " "), "non_ascii": (1, 1, "１２３"),
         "overflow": (1, 1, "99999999999999999999"), "other": (1, 1, "12e3"),
     }
+
+
+def test_year_0000_is_no_year_anywhere(spark):
+    violations = violations_df(spark, [vio("01/01/0000", "NY", "12", "A ST"), vio("1/2/0001", "NY", "12", "A ST")])
+    assert {tuple(row) for row in issue_years(violations).collect()} == {("01/01/0000", None), ("1/2/0001", 1)}
+    reasons = violation_quarantine(violations, clean_segments(segments_df(spark, []))).collect()
+    assert {(row["issue_date"], row["reason"]) for row in reasons} == {("01/01/0000", "bad_date"), ("1/2/0001", "year_out_of_range")}
+    dates = spark.createDataFrame([(7, "01/01/0000"), (7, "01/01/2015")], SEGMENT_DATE_SCHEMA)
+    assert [tuple(row) for row in count_by_segment_year(dates).collect()] == [(7, 2015, 1)]
+
+
+def test_clock_times(spark):
+    times = {"1205A": (0, 5), "0005A": (0, 5), "0845A": (8, 525), "1230P": (12, 750), "0845P": (20, 1245), "0000P": (12, 720),
+             "1530P": (None, None), "": (None, None), None: (None, None), "0860A": (None, None), "0845p": (None, None), "0845A\n": (None, None)}
+    df = spark.createDataFrame([(text,) for text in times], "t string")
+    assert {row["t"]: (row[1], row[2]) for row in df.select("t", clock_hour("t"), clock_minutes("t")).collect()} == times
