@@ -82,3 +82,8 @@ def test_pipeline_runs_end_to_end(spark, documents, scratch_dir):
     out = corpus_pipeline.run(spark, scratch_dir)
     assert out.where("not exact").count() == 0
     assert out.where("doc_id in (900, 901, 902, 904)").count() == 0 and out.count() > 100
+
+
+def test_an_empty_table_passes_the_pipeline(spark, documents, scratch_dir):
+    documents.limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
