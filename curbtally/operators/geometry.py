@@ -79,11 +79,11 @@ def segment_map_layer(report: DataFrame, segments: DataFrame) -> DataFrame:
     Segments without a line keep their row, with NULL length and bounds.
     """
     joined = report.join(segment_lines(segments), "physical_id", "left")
-    points = F.flatten("parts")
-    bound = lambda pick, name: pick(F.transform(points, lambda point: point[name])).alias(f"{'min' if pick is F.array_min else 'max'}_{name}")
+    every = lambda name: F.transform(F.flatten("parts"), lambda point: point[name])
     measured = joined.select(
         "physical_id", "parts", line_length_m(F.col("parts")).alias("length_m"),
-        bound(F.array_min, "lon"), bound(F.array_min, "lat"), bound(F.array_max, "lon"), bound(F.array_max, "lat"),
+        *[F.array_min(every(name)).alias(f"min_{name}") for name in ("lon", "lat")],
+        *[F.array_max(every(name)).alias(f"max_{name}") for name in ("lon", "lat")],
         sum(F.col(name) for name in COUNT_COLUMNS).alias("total"), "ols_coef",
     )
     kilometres = F.col("length_m") / 1000
