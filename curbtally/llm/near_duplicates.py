@@ -10,9 +10,10 @@ their sets have at least 85 % in common, and groups are what links connect.
    without a common key, at any distance, has a chance of about one in a million.
 3. In each bucket the smallest id is the hub. Every document is compared with one hub only, so a group of
    near copies costs one comparison per copy and becomes one component at once.
-4. Only where a bucket still holds several components are its documents paired. They are the loose groups,
-   whose documents differ in many places, so only pairs with close 2,048-bit sketches leave that join.
-5. All links are confirmed on the full shingle sets.
+4. Documents of buckets that still hold several components are loose. They are joined on their rarest
+   shingles (see `rare_shingles`), which finds every link between them. Long passages that many documents
+   share are their most common shingles, so such documents don't meet unless the rest allows a link.
+5. All links are confirmed on the full shingle sets. Nothing else decides about a pair.
 
 Documents without words have no shingles and are linked with nothing. Null ids can't be linked; such rows
 are kept, with a null component. Rows that share an id are one document with several texts.
@@ -20,11 +21,12 @@ are kept, with a null component. Rows that share an id are one document with sev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,12 +35,13 @@ from curbtally.llm.frames import with_arrow_columns, written
 from curbtally.llm.shingles import MinHasher, mix, shingle_hashes, text_slices
 
 CHUNKS, CHUNK_VALUES = 9, 6
-#: 64-bit words of the sketch that all documents have, and of the one for documents in shared buckets.
-SKETCH_WORDS, FINE_WORDS = 4, 32
-#: Differing sketch bits of a pair that is still compared: 4.5 standard deviations above the mean at 85 %.
-SKETCH_CUT, FINE_CUT = 38, 207
+#: 64-bit words of a document's sketch.
+SKETCH_WORDS = 4
+#: Differing sketch bits up to which a document is compared with a hub: 4.5 standard deviations above the
+#: mean at 85 %. Documents beyond it stay apart from the hub, so they are loose and none is lost.
+SKETCH_CUT = 38
 
-_hasher, _fine_hasher = MinHasher(64 * SKETCH_WORDS, seed=85), MinHasher(64 * FINE_WORDS, seed=58)
+_hasher = MinHasher(64 * SKETCH_WORDS, seed=85)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -50,6 +53,12 @@ def _bits(mixed: np.ndarray) -> np.ndarray:
     return np.packbits((mixed >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.uint64)
 
 
+def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
+    """One list of 64-bit codes per row."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(rows)))
+
+
 def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
     """`df` with `n_shingles`, a 128-bit code of the shingle set, its signature and its sketch."""
     columns = {"n_shingles": T.LongType(), "set_a": T.LongType(), "set_b": T.LongType(), "signature": T.BinaryType()}
@@ -78,8 +87,7 @@ def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
 def _with_keys(df: DataFrame) -> DataFrame:
     """One row per document and lookup key: each chunk with one value left out.
 
-    `spare` is the value left out, or -1 for the first of a chunk. Documents that agree in a whole chunk
-    meet under all of its keys; asking for different spares, or the first key, leaves one of them.
+    Documents whose chunk differs in one value at most share the key that leaves this value out.
     """
 
     def keys(part: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -87,58 +95,94 @@ def _with_keys(df: DataFrame) -> DataFrame:
         factors = mix(np.arange(1, CHUNKS * CHUNK_VALUES + 1, dtype=np.uint64)).reshape(CHUNKS, CHUNK_VALUES) | np.uint64(1)
         terms = mix((values + np.uint64(1)) * factors)
         left_out = mix(terms.sum(axis=2, keepdims=True) - terms + factors)
-        flat = left_out.reshape(len(values), -1)
-        ends = np.arange(0, flat.size + 1, flat.shape[1], dtype=np.int32)
-        spares = values.astype(np.int32)
-        spares[:, :, 0] = -1
-        lists = {"keys": _signed(flat.ravel()), "spares": pa.array(spares.ravel())}
-        return {name: pa.ListArray.from_arrays(pa.array(ends), items) for name, items in lists.items()}
-
-    columns = {"keys": T.ArrayType(T.LongType()), "spares": T.ArrayType(T.IntegerType())}
-    pairs = F.explode(F.arrays_zip("keys", "spares")).alias("at")
-    return with_arrow_columns(df, "signature", columns, keys).select("id", pairs).select("id", F.col("at.keys").alias("key"), F.col("at.spares").alias("spare"))
+        return {"keys": _lists(left_out.reshape(len(values), -1))}
 
-
-def _differing(a: str, b: str, sketch: str, words: int) -> Column:
-    """Sketch bits in which two aliased rows differ."""
-    return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{sketch}_{k}").bitwiseXOR(F.col(f"{b}.{sketch}_{k}"))) for k in range(words)))
+    return with_arrow_columns(df, "signature", {"keys": T.ArrayType(T.LongType())}, keys).select("id", F.explode("keys").alias("key"))
 
 
 def _close(a: str, b: str) -> Column:
-    """Whether the sketches and sizes of two aliased rows allow a link."""
+    """Whether the sketches and sizes of two aliased rows suggest a link."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (_differing(a, b, "sketch", SKETCH_WORDS) <= SKETCH_CUT) & (100 * small >= 85 * large)
+    words = (F.bit_count(F.col(f"{a}.sketch_{k}").bitwiseXOR(F.col(f"{b}.sketch_{k}"))) for k in range(SKETCH_WORDS))
+    return (reduce(lambda x, y: x + y, words) <= SKETCH_CUT) & (100 * small >= 85 * large)
 
 
 def _shingle_sets(df: DataFrame) -> DataFrame:
-    """`id`, `shingles` (the sorted distinct hashes of a text as bytes) and a fine sketch of them."""
-    columns = {"shingles": T.BinaryType()} | {f"fine_{k}": T.LongType() for k in range(FINE_WORDS)}
+    """`id` and `shingles`, the sorted distinct hashes of a text."""
 
     def gather(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        sets, bits = [], []
+        sets = []
         for _, data, offsets in text_slices(part.column("text")):
             hashes, ends = shingle_hashes(data, offsets)
-            sets += (np.unique(hashes[start:end]).tobytes() for start, end in zip(ends[:-1], ends[1:], strict=True))
-            bits.append(_bits(mix(_fine_hasher(hashes, ends).astype(np.uint64) + np.uint64(1))))
-        words = np.concatenate(bits)
-        return {"shingles": pa.array(sets, pa.binary())} | {f"fine_{k}": _signed(words[:, k]) for k in range(FINE_WORDS)}
+            sets += (np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:], strict=True))
+        return {"shingles": _lists(sets)}
 
-    return with_arrow_columns(df, "text", columns, gather).drop("text")
+    return with_arrow_columns(df, "text", {"shingles": T.ArrayType(T.LongType())}, gather).drop("text")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (`id`, `hub`) whose full shingle sets have at least 85 % in common."""
+    """The pairs (`id`, `hub` and more columns) whose full shingle sets have at least 85 % in common."""
     joined = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
 
     def compare(part: pa.RecordBatch) -> dict[str, pa.Array]:
         linked = []
         for one, other in zip(part.column("shingles"), part.column("hub_shingles"), strict=True):
-            a, b = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+            a, b = one.values.to_numpy(), other.values.to_numpy()
             common = len(np.intersect1d(a, b, assume_unique=True))
             linked.append(100 * common >= 85 * (len(a) + len(b) - common))
         return {"linked": pa.array(linked, pa.bool_())}
 
-    return with_arrow_columns(joined, "shingles", {"linked": T.BooleanType()}, compare).where("linked").select("id", "hub")
+    return with_arrow_columns(joined, "shingles", {"linked": T.BooleanType()}, compare).where("linked").select(*pairs.columns)
+
+
+def rare_shingles(loose: DataFrame) -> DataFrame:
+    """The rarest shingles of documents (`id`, `group`, `shingles`), enough of them to find every link.
+
+    All shingles are put in one order, from rare to common; those within one group come first and are left
+    out, as they link no groups. `rest` counts the document's shingles from this one to the end of the order,
+    so two documents have at most the smaller `rest` in common if this is the first shingle that they share.
+    A link needs 17/37 of both sizes together in common. So the larger document of a linked pair has their
+    first shared shingle where `rest` is 17/20 of its size or more, and the smaller one where it is 34/37.
+    """
+    each = loose.select("id", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    uses = each.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("group").alias("low"), F.max("group").alias("high"))
+    common_first = Window.partitionBy("id").orderBy(F.desc("uses"), "shingle")
+    placed = each.join(uses.where("low < high").select("shingle", "uses"), "shingle").withColumn("rest", F.row_number().over(common_first).cast("long"))
+    return placed.where("20 * rest >= 17 * size").select("shingle", "id", "group", "size", "rest")
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two aliased rows of one shingle, in different groups, leave room for a link."""
+    room = 37 * F.least(f"{a}.rest", f"{b}.rest") >= 17 * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    return (F.col(f"{a}.shingle") == F.col(f"{b}.shingle")) & (F.col(f"{a}.group") != F.col(f"{b}.group")) & room
+
+
+def _group_tries(rare: DataFrame) -> DataFrame:
+    """Every document with one document of each other group that it may link to, the one with the most room."""
+    most = F.max_by(F.struct("id", "size", "rest"), F.struct(37 * F.col("rest") - 17 * F.col("size"), "id")).alias("best")
+    best = rare.where("37 * rest >= 34 * size").groupBy("shingle", "group").agg(most).select("shingle", "group", "best.*")
+    tries = rare.alias("a").join(best.alias("b"), _may_link("a", "b"))
+    return tries.select("a.id", F.col("b.id").alias("hub"), "a.group", F.col("b.group").alias("other")).distinct()
+
+
+def candidate_pairs(rare: DataFrame) -> DataFrame:
+    """All pairs of documents in different groups that may be linked, each once: `id`, `hub` and their groups.
+
+    Documents meet the bounds of whole groups first, so documents of one group are never paired.
+    """
+    fewer = rare.where("37 * rest >= 34 * size")
+    bounds = fewer.groupBy("shingle", "group").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
+    near = rare.alias("a").join(bounds.alias("b"), _may_link("a", "b") & (F.col("a.size") >= F.col("b.size")))
+    near = near.select("a.*", F.col("b.group").alias("other"))
+    ordered = F.struct("a.size", "a.id") > F.struct("b.size", "b.id")
+    pairs = near.alias("a").join(fewer.alias("b"), (F.col("a.other") == F.col("b.group")) & _may_link("a", "b") & ordered)
+    return pairs.select("a.id", F.col("b.id").alias("hub"), "a.group", "a.other").distinct()
+
+
+def _merged(df: DataFrame, links: DataFrame) -> DataFrame:
+    """`df` with the groups that links (`group`, `other`) connect made one, named by the smallest."""
+    names = connected_components(links, "group", "other").select(F.col("id").alias("group"), "component")
+    return df.join(names, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
 def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,21 +203,19 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     tries = tries.groupBy("id").agg(F.min("hub").alias("hub"))
 
     wanted = written(shared.select("id").distinct(), "compared-ids")
-    gathered = written(_shingle_sets(documents.join(wanted, "id", "left_semi")), "shingle-sets")
-    sets = gathered.select("id", "shingles")
+    sets = written(_shingle_sets(documents.join(wanted, "id", "left_semi")), "shingle-sets")
     links = written(_confirmed(tries, sets), "near-links")
-    groups = connected_components(links, "id", "hub")
+    groups = written(_merged(distinct.select("id", F.col("id").alias("group")), links.toDF("group", "other")), "near-groups")
 
-    labelled = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).select("key", "spare", "id", "group")
+    labelled = shared.join(groups, "id")
     mixed = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    loose = written(labelled.join(mixed, "key").join(sketches, "id").join(gathered.drop("shingles"), "id"), "loose-groups")
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") > F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
-    apart &= (F.col("a.spare") != F.col("b.spare")) | (F.col("a.spare") < 0)
-    pairs = loose.alias("a").join(loose.alias("b"), apart & _close("a", "b") & (_differing("a", "b", "fine", FINE_WORDS) <= FINE_CUT)).select("a.id", F.col("b.id").alias("hub")).distinct()
-    more = written(_confirmed(pairs, sets), "near-links")
-    groups = connected_components(links.union(more), "id", "hub")
-
-    classes = distinct.select(*code, "id").join(groups, "id", "left").select(*code, F.coalesce("component", "id").alias("class"))
+    loose = labelled.join(mixed, "key").select("id", "group").distinct()
+    rare = written(rare_shingles(sets.join(loose, "id")), "rare-shingles")
+    for find in (_group_tries, candidate_pairs):
+        more = written(_confirmed(find(rare), sets), "near-links")
+        rare, groups = _merged(rare, more), _merged(groups, more)
+
+    classes = distinct.select(*code, "id").join(groups, "id").select(*code, F.col("group").alias("class"))
     component = F.coalesce("class", "id")
     return signed.join(classes, code, "left").select(
         F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")

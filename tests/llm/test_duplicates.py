@@ -10,7 +10,7 @@ import pytest
 
 from curbtally.llm.components import connected_components
 from curbtally.llm.fingerprints import edit_sensitivity, near_pairs, with_fingerprints
-from curbtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from curbtally.llm.near_duplicates import candidate_pairs, drop_near_duplicates, near_duplicate_groups, rare_shingles
 from curbtally.llm.repeated_passages import without_repeats
 
 
@@ -53,6 +53,38 @@ def test_groups_equal_all_pairs(spark, texts):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def _pairs(spark, sets: dict[int, set[int]], group=lambda one: one) -> set[tuple[int, int]]:
+    rows = [(at, group(at), list(items)) for at, items in sets.items()]
+    found = candidate_pairs(rare_shingles(spark.createDataFrame(rows, "id long, group long, shingles array<long>"))).collect()
+    assert all(row["group"] != row["other"] for row in found)
+    pairs = [tuple(sorted((row["id"], row["hub"]))) for row in found]
+    assert len(pairs) == len(set(pairs))
+    return set(pairs)
+
+
+def test_rare_shingles_find_every_link(spark):
+    draw = random.Random(8)
+    sets = {0: {1}, 1: {1}, 2: {1, 2}}
+    for family in range(6):
+        base = range(1_000 * family, 1_000 * family + draw.choice((7, 20, 90)))
+        for _ in range(25):
+            kept = set(draw.sample(base, k=len(base) - draw.randrange(len(base) // 5 + 1)))
+            sets[len(sets)] = kept | {draw.randrange(10_000, 10_030) for _ in range(draw.randrange(len(base) // 8 + 1))}
+    linked = {(a, b) for b in sets for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert len(linked) > 300
+    assert linked <= _pairs(spark, sets)
+    halves = lambda one: one % 2
+    assert {(a, b) for a, b in linked if halves(a) != halves(b)} <= _pairs(spark, sets, halves)
+
+
+def test_a_shared_passage_alone_pairs_nothing(spark):
+    """Documents that have just under 85 % in common, all of it one passage, are never compared."""
+    passage = set(range(1_000))
+    sets = {at: passage | set(range(10_000 + 200 * at, 10_090 + 200 * at + at % 7)) for at in range(300)}
+    assert 84 * 1_180 < 100 * len(passage) < 85 * 1_180
+    assert _pairs(spark, sets) == set()
+
+
 def test_long_chains_become_one_component(spark):
     links = spark.createDataFrame([(at, at + 1) for at in range(40)] + [(90, 80), (80, 90), (5, 5)], "a long, b long")
     found = {row["id"]: row["component"] for row in connected_components(links, "a", "b").collect()}
