@@ -28,7 +28,7 @@ from curbtally.plans import incremental
 from curbtally.plans.report import report_from_csv_lines, report_v1_from_csv_lines, violation_trend_report
 from curbtally.session import build_session
 from curbtally.sources.sinks import write_report_csv, write_table
-from curbtally.sources.tables import read_segments, read_violations
+from curbtally.sources.tables import list_violation_files, read_segments, read_violations
 from curbtally.sources.text import first_file_header, scan_text_files, scan_text_lines
 
 
@@ -65,7 +65,8 @@ def run(spark, args: argparse.Namespace) -> None:
         write_report_csv(report, args.output, mode=mode, single_file=True)
     elif args.command == "incremental":
         incremental.incremental_trend_report(
-            spark, read_segments(spark, args.tables), read_violations(spark, args.tables), args.state, args.output
+            spark, read_segments(spark, args.tables), read_violations(spark, args.tables), args.state, args.output,
+            listed=list_violation_files(spark, args.tables),
         )
     else:
         rows = violation_quarantine(read_violations(spark, args.tables), clean_segments(read_segments(spark, args.tables)))

@@ -42,6 +42,8 @@ def committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
 
 
 SNAPSHOT_SUFFIX = "-snapshot"
+#: Up to so many new files are named one by one in the scan's filter.
+MOST_NAMED = 500
 
 
 def live_runs(spark: SparkSession, state_dir: str) -> list[str]:
@@ -80,23 +82,29 @@ def stored_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return counts.groupBy("physical_id", "year").agg(F.sum("n").alias("n"))
 
 
-def rows_of_new_files(violations: DataFrame, taken: DataFrame) -> DataFrame | None:
+def rows_of_new_files(violations: DataFrame, taken: DataFrame, listed: DataFrame | None = None) -> DataFrame | None:
     """Records of the files not among those taken before, or None if there are none.
 
-    Finding them reads only the file names. The range of new names is then
-    pushed down to the scan, so files outside it are skipped.
+    ``listed`` names the files that are there (``src_file``). Without it, the
+    names are read from the table's own column. A few new names are pushed
+    down to the scan one by one, more as their range, so a table partitioned
+    by ``src_file`` opens no file that was taken before.
     """
-    names = violations.select("src_file").distinct().join(taken, "src_file", "left_anti")
-    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
-    if low is None:
+    names = violations.select("src_file").distinct() if listed is None else listed.where("src_file is not null")
+    names = names.join(taken, "src_file", "left_anti")
+    few = [row["src_file"] for row in names.limit(MOST_NAMED + 1).collect()]
+    if not few:
         return None
+    if len(few) <= MOST_NAMED:
+        return violations.where(F.col("src_file").isin(few))
+    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
     return violations.where(F.col("src_file").between(low, high)).join(names, "src_file", "left_semi")
 
 
 def stage_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
-                    state_dir: str) -> str | None:
+                    state_dir: str, listed: DataFrame | None = None) -> str | None:
     """Write the counts of new files as a run that isn't committed yet: its path, or None."""
-    new = rows_of_new_files(violations, processed_files(spark, state_dir))
+    new = rows_of_new_files(violations, processed_files(spark, state_dir), listed)
     if new is None:
         return None
     segs = clean_segments(segments)
@@ -113,9 +121,9 @@ def stage_new_files(spark: SparkSession, segments: DataFrame, violations: DataFr
 
 
 def take_new_files(spark: SparkSession, segments: DataFrame, violations: DataFrame,
-                   state_dir: str) -> bool:
+                   state_dir: str, listed: DataFrame | None = None) -> bool:
     """Count the files not taken before and store them as one run; False if none."""
-    path = stage_new_files(spark, segments, violations, state_dir)
+    path = stage_new_files(spark, segments, violations, state_dir, listed)
     if path is None:
         return False
     commit_table(spark, path)
@@ -140,12 +148,14 @@ def compact(spark: SparkSession, state_dir: str) -> bool:
 
 
 def incremental_trend_report(spark: SparkSession, segments: DataFrame, violations: DataFrame,
-                             state_dir: str, report_path: str, compact_after: int | None = 20) -> DataFrame:
+                             state_dir: str, report_path: str, compact_after: int | None = 20,
+                             listed: DataFrame | None = None) -> DataFrame:
     """One run: take new files, then rewrite the report from the stored counts.
 
+    ``listed`` names the files that are there, so that none has to be opened to find the new ones.
     When more than ``compact_after`` runs are live, a snapshot is written first.
     """
-    take_new_files(spark, segments, violations, state_dir)
+    take_new_files(spark, segments, violations, state_dir, listed)
     if compact_after is not None and len(live_runs(spark, state_dir)) > compact_after:
         compact(spark, state_dir)
     segs = clean_segments(segments)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from curbtally.plans import incremental
 from curbtally.plans.report import violation_trend_report
-from curbtally.sources.tables import read_segments, read_violations
+from curbtally.sources.tables import list_violation_files, read_segments, read_violations
 
 
 def as_dict(df):
@@ -70,3 +71,34 @@ def test_runs_count_without_success_markers(spark, data_root, scratch_dir):
         assert as_dict(out) == as_dict(violation_trend_report(segments, violations))
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def test_a_run_opens_only_new_files(spark, data_root, scratch_dir):
+    source = str(data_root / "sf0.001")
+    segments, everything = read_segments(spark, source), read_violations(spark, source)
+    files = sorted(r[0] for r in everything.select("src_file").distinct().collect())
+    odd = F.when(F.col("src_file") == files[0], "a=b %1.csv").otherwise(F.col("src_file"))
+    everything = everything.withColumn("src_file", odd)
+    table = Path(scratch_dir, "tables", "parking_violations.parquet")
+    folder, state, report_path = str(table.parent), os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "report")
+    late = F.col("src_file") == files[-1]
+    run = lambda: incremental.incremental_trend_report(
+        spark, segments, read_violations(spark, folder), state, report_path, listed=list_violation_files(spark, folder))
+    everything.where(~late).write.partitionBy("src_file").parquet(str(table))
+    assert as_dict(run()) == as_dict(violation_trend_report(segments, everything.where(~late)))
+    # Made-up damage: reading any of the files taken before would now fail.
+    for part in table.rglob("*.parquet"):
+        part.write_bytes(b"unreadable")
+    for check in table.rglob(".*.crc"):
+        check.write_bytes(b"")
+    everything.where(late).write.mode("append").partitionBy("src_file").parquet(str(table))
+    for _ in range(2):
+        assert as_dict(run()) == as_dict(violation_trend_report(segments, everything))
+
+
+def test_many_new_files_are_taken_by_their_range(spark, data_root, monkeypatch):
+    violations = read_violations(spark, str(data_root / "sf0.001"))
+    taken = violations.select("src_file").distinct().orderBy("src_file").limit(3)
+    named = incremental.rows_of_new_files(violations, taken).count()
+    monkeypatch.setattr(incremental, "MOST_NAMED", 2)
+    assert incremental.rows_of_new_files(violations, taken).count() == named > 0
