@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbtally.llm.byte_bpe import ByteBpe, SharedBpe, decode_ids, encode_texts, read_ranks
 from curbtally.llm.language_id import fit_languages, with_languages
-from curbtally.llm.token_rollups import commit_batch, current_totals, revised, signed
+from curbtally.llm.token_rollups import TOTALS, commit_batch, current_totals, revised, signed
 
 # The split pattern that belongs to the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,16 +48,31 @@ def test_equal_ranks_merge_from_the_left():
 
 def test_rollup_equals_a_recount(spark, scratch_dir):
     first = spark.createDataFrame([("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, None, "v1", None), ("b", "fr", "v1", 2)], COUNTS)
-    assert commit_batch(spark, scratch_dir, "1", signed(first, 1))
-    assert not commit_batch(spark, scratch_dir, "1", signed(first, 1))
+    assert current_totals(spark, scratch_dir).count() == 0
+    assert commit_batch(spark, scratch_dir, "day 1/2 *", signed(first, 1))
+    assert not commit_batch(spark, scratch_dir, "day 1/2 *", signed(first, 1))
     after = spark.createDataFrame([("a", "en", "v2", 6)], COUNTS)
     assert commit_batch(spark, scratch_dir, "2", revised(first.where("n_tokens = 7"), after))
     assert commit_batch(spark, scratch_dir, "3", signed(first.where("source = 'b'"), -1))
-    # Changes without a commit row don't count.
-    spark.createDataFrame([("a", "en", "v1", 1, 99, "4", "x")], "source string, lang string, tokenizer string, n_documents long, n_tokens long, batch string, attempt string").write.mode("append").parquet(f"{scratch_dir}/deltas")
+    # A table without a commit marker doesn't count.
+    spark.createDataFrame([("a", "en", "v1", 1, 99)], TOTALS).write.parquet(f"{scratch_dir}/batches/batch=4/stopped")
     assert {tuple(row) for row in current_totals(spark, scratch_dir).collect()} == {("a", "en", "v1", 1, 5), ("a", "en", "v2", 1, 6), (None, None, "v1", 1, 0)}
 
 
+def test_snapshots_keep_totals_and_bound_what_is_read(spark, scratch_dir):
+    one = signed(spark.createDataFrame([("a", "en", "v1", 5)], COUNTS), 1)
+    for at in range(6):
+        assert commit_batch(spark, scratch_dir, str(at), one if at != 3 else one.limit(0), compact_after=2)
+        assert not commit_batch(spark, scratch_dir, "0", one)
+        added = at + 1 - (at >= 3)
+        totals = current_totals(spark, scratch_dir)
+        assert [tuple(row) for row in totals.collect()] == [("a", "en", "v1", added, 5 * added)]
+        assert len({path.rsplit("/", 1)[0] for path in totals.inputFiles()}) <= 3
+    # A snapshot without a commit marker is not read.
+    spark.createDataFrame([("a", "en", "v1", 1, 99)], TOTALS).write.parquet(f"{scratch_dir}/snapshots/{9:012d}-stopped/totals")
+    assert current_totals(spark, scratch_dir).first()["n_tokens"] == 25
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     draw = random.Random(3)
     roots = {"aa": ["ka", "lo", "mi"], "bb": ["ster", "ung", "zeh"], "ru": ["пра", "вда", "что"]}
