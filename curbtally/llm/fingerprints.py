@@ -49,6 +49,21 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256), 0.0, 1.0)
 
 
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, data, offsets in text_slices(texts):
+        hashes, ends = shingle_hashes(data, offsets)
+        yield from (np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:], strict=True))
+
+
+def jaccards(a: pa.Array, b: pa.Array, wordless: float = 1.0) -> pa.Array:
+    """The exact Jaccard similarity of each text to its partner; `wordless` where neither has a word."""
+    found = []
+    for one, other in zip(_shingle_sets(a), _shingle_sets(b), strict=True):
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        found.append(common / (len(one) + len(other) - common) if len(one) or len(other) else wordless)
+    return pa.array(found, pa.float64())
+
+
 def with_fingerprints(df: DataFrame, text: str = "text", fingerprint: str = "fingerprint") -> DataFrame:
     """`df` with the fingerprint of every whole text."""
     return with_arrow_columns(df, text, {fingerprint: T.StringType()}, lambda part: {fingerprint: _hex(fingerprint_bytes(part.column(text)))})
@@ -70,15 +85,8 @@ def near_pairs(df: DataFrame, doc_id: str = "doc_id", text: str = "text", simila
     texts = documents.select(F.col("doc_id").alias("near_id"), F.col("text").alias("near_text"))
     both = pairs.join(documents, "doc_id").join(texts, "near_id")
 
-    def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, offsets in text_slices(texts):
-            hashes, ends = shingle_hashes(data, offsets)
-            yield from (np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:], strict=True))
-
     def compare(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        sets = [list(shingle_sets(part.column(name))) for name in ("text", "near_text")]
-        common = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets, strict=True)]
-        return {"jaccard": pa.array([n / max(1, len(a) + len(b) - n) for n, a, b in zip(common, *sets, strict=True)], pa.float64())}
+        return {"jaccard": jaccards(part.column("text"), part.column("near_text"), wordless=0.0)}
 
     return with_arrow_columns(both, "text", {"jaccard": T.DoubleType()}, compare).where(F.col("jaccard") >= similarity).select("doc_id", "near_id", "jaccard")
 
@@ -86,6 +94,7 @@ def near_pairs(df: DataFrame, doc_id: str = "doc_id", text: str = "text", simila
 EDIT_COLUMNS = {
     "n_chars": T.LongType(), "edited_sha256": T.StringType(), "fingerprint": T.StringType(),
     "edited_fingerprint": T.StringType(), "near_edited": T.DoubleType(), "near_next": T.DoubleType(),
+    "jaccard_edited": T.DoubleType(), "jaccard_next": T.DoubleType(),
 }
 
 
@@ -93,7 +102,8 @@ def _edited(texts: list[str], following: list[str]) -> dict[str, pa.Array]:
     """The columns of `EDIT_COLUMNS` for texts and the texts that follow them."""
     cuts = [len(text) - len(text) // 3 for text in texts]
     edited = [text[:cut] + after[: len(text) - cut] for text, after, cut in zip(texts, following, cuts, strict=True)]
-    own, changed, after = (fingerprint_bytes(pa.array(values, pa.large_string())) for values in (texts, edited, following))
+    columns = [pa.array(values, pa.large_string()) for values in (texts, edited, following)]
+    own, changed, after = map(fingerprint_bytes, columns)
     return {
         "n_chars": pa.array(map(len, texts), pa.int64()),
         "edited_sha256": pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
@@ -101,6 +111,8 @@ def _edited(texts: list[str], following: list[str]) -> dict[str, pa.Array]:
         "edited_fingerprint": _hex(changed),
         "near_edited": pa.array(likeness(own, changed)),
         "near_next": pa.array(likeness(own, after)),
+        "jaccard_edited": jaccards(columns[0], columns[1]),
+        "jaccard_next": jaccards(columns[0], columns[2]),
     }
 
 
@@ -109,7 +121,8 @@ def edit_sensitivity(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     The next document is the one with the next smaller id; the largest follows the smallest. Texts are sorted
     into ranges by one shuffle, and each task walks its range in order. Only the last document of a range
-    lacks its successor. The first and last texts of the ranges, two per partition, are matched afterwards.
+    lacks its successor. `near_*` are estimates from fingerprints, `jaccard_*` the exact values on the shingle sets.
+    The first and last texts of the ranges, two per partition, are matched afterwards.
     Documents that share an id are ordered by a hash of their text, then by the text. Ranges are drawn from ids and
     hashes alone, so the driver sees no text.
     """

@@ -104,6 +104,15 @@ def test_fingerprints(spark, texts):
     assert len(rows) == len(texts) and all(rows[at]["n_chars"] == len(text or "") for at, text in enumerate(texts))
     long_ones = [row for row in rows.values() if row["n_chars"] > 900]
     assert sum(row["near_edited"] for row in long_ones) > 0.3 * len(long_ones)
+    for at, row in rows.items():
+        text, after = texts[at] or "", texts[at - 1] or ""
+        cut = len(text) - len(text) // 3
+        for kind, other in (("edited", text[:cut] + after[: len(text) - cut]), ("next", after)):
+            a, b = _shingles(text), _shingles(other)
+            exact = len(a & b) / len(a | b) if a | b else 1.0
+            assert row[f"jaccard_{kind}"] == pytest.approx(exact)
+            # 128 values: five standard deviations are 0.22.
+            assert abs(row[f"near_{kind}"] - exact) < 0.23
 
 
 def test_repeated_bytes_equal_brute_force(spark):
