@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,10 @@ def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:], strict=True))
 
 
-def jaccards(a: pa.Array, b: pa.Array, wordless: float = 1.0) -> pa.Array:
-    """The exact Jaccard similarity of each text to its partner; `wordless` where neither has a word."""
-    found = []
-    for one, other in zip(_shingle_sets(a), _shingle_sets(b), strict=True):
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        found.append(common / (len(one) + len(other) - common) if len(one) or len(other) else wordless)
-    return pa.array(found, pa.float64())
+def _jaccard(one: np.ndarray, other: np.ndarray, wordless: float) -> float:
+    """The exact similarity of two shingle sets; `wordless` if both are empty."""
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / (len(one) + len(other) - common) if len(one) or len(other) else wordless
 
 
 def with_fingerprints(df: DataFrame, text: str = "text", fingerprint: str = "fingerprint") -> DataFrame:
@@ -86,7 +84,8 @@ def near_pairs(df: DataFrame, doc_id: str = "doc_id", text: str = "text", simila
     both = pairs.join(documents, "doc_id").join(texts, "near_id")
 
     def compare(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"jaccard": jaccards(part.column("text"), part.column("near_text"), wordless=0.0)}
+        pairs = zip(_shingle_sets(part.column("text")), _shingle_sets(part.column("near_text")), strict=True)
+        return {"jaccard": pa.array([_jaccard(one, other, wordless=0.0) for one, other in pairs], pa.float64())}
 
     return with_arrow_columns(both, "text", {"jaccard": T.DoubleType()}, compare).where(F.col("jaccard") >= similarity).select("doc_id", "near_id", "jaccard")
 
@@ -98,24 +97,30 @@ EDIT_COLUMNS = {
 }
 
 
-def _edited(texts: list[str], following: list[str]) -> dict[str, pa.Array]:
-    """The columns of `EDIT_COLUMNS` for texts and the texts that follow them."""
+def _edited(texts: list[str]) -> dict[str, pa.Array]:
+    """The columns of `EDIT_COLUMNS` for all texts but the last, each edited with the text after it."""
     cuts = [len(text) - len(text) // 3 for text in texts]
-    edited = [text[:cut] + after[: len(text) - cut] for text, after, cut in zip(texts, following, cuts, strict=True)]
-    columns = [pa.array(values, pa.large_string()) for values in (texts, edited, following)]
-    own, changed, after = map(fingerprint_bytes, columns)
+    edited = [text[:cut] + after[: len(text) - cut] for text, after, cut in zip(texts, texts[1:], cuts, strict=False)]
+    whole, altered = pa.array(texts, pa.large_string()), pa.array(edited, pa.large_string())
+    own, changed, sets = fingerprint_bytes(whole), fingerprint_bytes(altered), list(_shingle_sets(whole))
     return {
-        "n_chars": pa.array(map(len, texts), pa.int64()),
+        "n_chars": pa.array(map(len, texts[:-1]), pa.int64()),
         "edited_sha256": pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
-        "fingerprint": _hex(own),
+        "fingerprint": _hex(own[:-1]),
         "edited_fingerprint": _hex(changed),
-        "near_edited": pa.array(likeness(own, changed)),
-        "near_next": pa.array(likeness(own, after)),
-        "jaccard_edited": jaccards(columns[0], columns[1]),
-        "jaccard_next": jaccards(columns[0], columns[2]),
+        "near_edited": pa.array(likeness(own[:-1], changed)),
+        "near_next": pa.array(likeness(own[:-1], own[1:])),
+        "jaccard_edited": pa.array([_jaccard(one, other, wordless=1.0) for one, other in zip(sets, _shingle_sets(altered), strict=False)], pa.float64()),
+        "jaccard_next": pa.array([_jaccard(one, other, wordless=1.0) for one, other in pairwise(sets)], pa.float64()),
     }
 
 
+def _edited_pairs(part: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The same columns for rows that bring the text after theirs as `next_text`."""
+    made = [_edited([row["text"], row["next_text"]]) for row in part.to_pylist()]
+    return {name: pa.concat_arrays([one[name] for one in made]) for name in EDIT_COLUMNS}
+
+
 def edit_sensitivity(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """How fingerprints react when the last third of each text is replaced by the start of the next document's.
 
@@ -138,7 +143,7 @@ def edit_sensitivity(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
             ids += part.column("doc_id").to_pylist()
             texts += part.column("text").to_pylist()
             if len(ids) > 1:
-                made = _edited(texts[:-1], texts[1:])
+                made = _edited(texts)
                 edges = pa.array([texts[0] if first else None, *[None] * (len(ids) - 2)], pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(ids[:-1], id_type), *made.values(), edges], names=schema.names)
                 ids, texts, first = ids[-1:], texts[-1:], False
@@ -151,6 +156,6 @@ def edit_sensitivity(df: DataFrame, doc_id: str = "doc_id", text: str = "text")
     in_order = Window.orderBy(*order, F.desc("text"), "open")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     open_ends = edges.withColumn("next_text", F.coalesce(F.lead("text").over(in_order), F.first("text").over(whole))).where("open")
-    closed = with_arrow_columns(open_ends.select("doc_id", "text", "next_text"), "text", EDIT_COLUMNS, lambda part: _edited(part.column("text").to_pylist(), part.column("next_text").to_pylist()))
+    closed = with_arrow_columns(open_ends.select("doc_id", "text", "next_text"), "text", EDIT_COLUMNS, _edited_pairs)
     columns = ["doc_id", *EDIT_COLUMNS]
     return walked.where("n_chars is not null").select(*columns).union(closed.select(*columns))
