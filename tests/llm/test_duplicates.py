@@ -8,8 +8,10 @@ from collections import Counter
 
 import pytest
 
+from curbtally.llm import near_duplicates
 from curbtally.llm.components import connected_components
 from curbtally.llm.fingerprints import edit_sensitivity, near_pairs, with_fingerprints
+from curbtally.llm.frames import written
 from curbtally.llm.near_duplicates import candidate_pairs, drop_near_duplicates, near_duplicate_groups, rare_shingles
 from curbtally.llm.repeated_passages import without_repeats
 
@@ -53,6 +55,22 @@ def test_groups_equal_all_pairs(spark, texts):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_no_table_that_grows_by_keys_or_shingles_is_broadcast(spark, texts, monkeypatch):
+    plans = {}
+
+    def watched(df, purpose):
+        plans[purpose] = plans.get(purpose, "") + df._jdf.queryExecution().executedPlan().toString()
+        return written(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "written", watched)
+    result = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    plans["result"] = result._jdf.queryExecution().executedPlan().toString()
+    # The ids in front of whole texts are a small file of known size.
+    plans.pop("shingle-sets")
+    assert {"shared-keys", "near-links", "near-groups", "rare-shingles", "result"} <= set(plans)
+    assert [purpose for purpose, plan in plans.items() if "Broadcast" in plan] == []
+
+
 def _pairs(spark, sets: dict[int, set[int]], group=lambda one: one) -> set[tuple[int, int]]:
     rows = [(at, group(at), list(items)) for at, items in sets.items()]
     found = candidate_pairs(rare_shingles(spark.createDataFrame(rows, "id long, group long, shingles array<long>"))).collect()
