@@ -65,6 +65,20 @@ def test_personal_data_and_terms_that_disclose_it(spark):
     assert sanitise(df).where("doc_id = 45").first()["text"] == "[ip].5.6.7.256 [phone]"
 
 
+def test_terms_far_from_an_entity_disclose_it(spark):
+    """Names at the far end of a text count; words of one text and its near copies don't. All texts are made up."""
+    filler = lambda word: f"{word} " * 60
+    signed = "with kind regards and many thanks for all the help " * 3 + "w.k@example.org"
+    texts = [f"{word} Wendelin wrote: {filler(word)} {signed}" for word in ("red", "blue", "green", "grey")]
+    texts += [f"unusual words {filler('same')} {changed} {filler('same')} o.p@example.org" for changed in ("one", "two", "three", "four")]
+    texts += [f"plain text number {at}, {signed[:-15]}" for at in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in personal_data(df).collect():
+        text = texts[row["doc_id"]]
+        terms = [text[span["start"] : span["end"]] for span in row["spans"] if span["kind"] == "term"]
+        assert terms == (["Wendelin", "wrote"] if row["doc_id"] < 4 else []), text
+
+
 def test_mix_meets_targets_exactly(documents):
     rows = mix_sources(documents).toPandas()
     by_source = rows.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), size=("size", "sum"))
