@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from curbtally.llm import near_duplicates
+from curbtally.llm import components, near_duplicates
 from curbtally.llm.components import connected_components
 from curbtally.llm.fingerprints import edit_sensitivity, near_pairs, with_fingerprints
 from curbtally.llm.frames import written
@@ -63,11 +63,11 @@ def test_no_table_that_grows_by_keys_or_shingles_is_broadcast(spark, texts, monk
         return written(df, purpose)
 
     monkeypatch.setattr(near_duplicates, "written", watched)
-    result = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    plans["result"] = result._jdf.queryExecution().executedPlan().toString()
-    # The ids in front of whole texts are a small file of known size.
-    plans.pop("shingle-sets")
-    assert {"shared-keys", "near-links", "near-groups", "rare-shingles", "result"} <= set(plans)
+    monkeypatch.setattr(components, "written", watched)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for name, find in (("result", near_duplicate_groups), ("left", drop_near_duplicates)):
+        plans[name] = find(df)._jdf.queryExecution().executedPlan().toString()
+    assert {"shared-keys", "shingle-sets", "near-links", "near-groups", "rare-shingles", "components", "result", "left"} <= set(plans)
     assert [purpose for purpose, plan in plans.items() if "Broadcast" in plan] == []
 
 
