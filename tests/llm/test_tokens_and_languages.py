@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from heapq import heappop
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from curbtally.llm import byte_bpe
 from curbtally.llm.byte_bpe import ByteBpe, SharedBpe, decode_ids, encode_texts, read_ranks
 from curbtally.llm.language_id import fit_languages, with_languages
 from curbtally.llm.token_rollups import TOTALS, commit_batch, current_totals, revised, signed
@@ -46,6 +48,30 @@ def test_equal_ranks_merge_from_the_left():
     assert bpe.merge([b"aaab", b"b", b"aaa"]) == [(256, 257), (98,), (256, 97)]
 
 
+def test_many_pretokens_join_in_one_step(rank_file, monkeypatch):
+    pieces = [b"qz" * times for times in range(1, 21)] * 50
+    bpe = ByteBpe({bytes([code]): code for code in range(256)} | {b"qz": 256})
+    taken = []
+    monkeypatch.setattr(byte_bpe, "heappop", lambda bucket: taken.append(1) or heappop(bucket))
+    assert bpe.merge(pieces) == [(256,) * (len(piece) // 2) for piece in pieces]
+    assert len(taken) < 20
+    ranks, draw = read_ranks(rank_file), random.Random(5)
+    known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = ["".join(draw.choices("aeinrst", k=draw.randint(1, 70))) for _ in range(3_000)]
+    assert ByteBpe(ranks).encode(words).to_pylist() == known.encode_ordinary_batch(words)
+
+
+def test_ids_stay_right_when_remembered_pretokens_are_dropped(rank_file, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 20_000)
+    ranks = read_ranks(rank_file)
+    known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    bpe, draw = ByteBpe(ranks), random.Random(9)
+    for _ in range(20):
+        texts = ["".join(draw.choices("aet' .,!\x01\x1c\x85é東1\n", k=300)) for _ in range(5)] + ["a" * draw.randint(1, 90)]
+        assert bpe.encode(texts).to_pylist() == known.encode_ordinary_batch(texts)
+        assert len(bpe.numbers) == len(bpe.known) < 1_000
+
+
 def test_rollup_equals_a_recount(spark, scratch_dir):
     first = spark.createDataFrame([("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, None, "v1", None), ("b", "fr", "v1", 2)], COUNTS)
     assert current_totals(spark, scratch_dir).count() == 0
